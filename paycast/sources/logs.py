@@ -48,7 +48,18 @@ def read_log_stream(spark: SparkSession, where: LogLocation, starting: str = "la
         reader = spark.readStream.format("kafka").option("subscribe", where.path_or_topic) \
             .option("startingOffsets", starting)
         return reader.options(**where.options).load()
-    return spark.readStream.format(where.format).schema(LOG_SCHEMA).options(**where.options).load(where.path_or_topic)
+    return (spark.readStream.format(where.format).schema(LOG_SCHEMA).options(**where.options)
+            .load(_streamable_path(spark, where.path_or_topic)))
+
+
+def _streamable_path(spark: SparkSession, path: str) -> str:
+    """A file source streams folders; a single file is named by a one-file glob pattern instead."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile() and path[-1].isalnum():
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
 
 
 def log_as_text(records: DataFrame) -> DataFrame:
