@@ -21,12 +21,13 @@ def spark():
 
     scratch = tempfile.mkdtemp(prefix="paycast-tests-")
     session = (
-        SparkSession.builder.master("local[4]")
+        SparkSession.builder.master("local[8]")
         .appName("paycast-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "4g")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .getOrCreate()
     )
@@ -47,6 +48,15 @@ def small_dir():
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd_dir():
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-row copy of the tables")
+    return path
+
+
 TABLES = ("survey_responses", "request_log", "event_log", "prediction_log", "tuning_results")
 
 
