@@ -21,6 +21,7 @@ from __future__ import annotations
 import bisect
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -98,26 +99,67 @@ def discrete_quantiles(values: DataFrame, column: str, fractions=STAT_FRACTIONS,
     return picked
 
 
-def grouped_lower_median(df: DataFrame, group: str, value: str) -> DataFrame:
-    """Per group: count, lower median (position ceil(n/2)) and max of ``value``.
+def _count_at_most(cuts: Column, v: Column, levels: int) -> Column:
+    """Number of entries of the ascending array ``cuts`` that are <= v, by binary search.
 
-    Values are first collapsed to (group, value, repeats) with a map-side
-    combining aggregate, so a hot group contributes its distinct values, not
-    its rows, to the ranking window.
+    A fold over the powers of two below ``2**levels``: ``levels`` lookups per
+    row instead of a scan of every cut point.
     """
-    distinct = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w_all = Window.partitionBy(group)
-    w_run = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (distinct
-              .withColumn("_n", F.sum("_c").over(w_all))
-              .withColumn("_upto", F.sum("_c").over(w_run)))
+    steps = F.array(*[F.lit(1 << k) for k in reversed(range(levels))])
+    return F.aggregate(
+        steps, F.lit(0),
+        lambda acc, step: F.when((acc + step <= F.size(cuts)) & (F.element_at(cuts, acc + step) <= v), acc + step)
+        .otherwise(acc))
+
+
+def grouped_lower_median(df: DataFrame, group: str, value: str, cut_points: int = 256,
+                         accuracy: int = 10_000, broadcast_limit: int = 5_000_000) -> DataFrame:
+    """Per group: count, exact lower median (position ceil(n/2)) and max of ``value``.
+
+    No group is ever ranked whole, so a group holding a third of the table is
+    fine:
+
+    1. one aggregate gives each group's count, max and about ``cut_points``
+       approximate cut points (bounded memory per group);
+    2. every value gets the index of its cut interval (binary search) and the
+       rows are counted per (group, interval);
+    3. running counts over the (at most ``cut_points + 1``) intervals of a
+       group locate the interval holding position ceil(n/2);
+    4. only the distinct values of that one interval are ranked exactly.
+
+    The per-group cut table is broadcast when groups x cut points stays under
+    ``broadcast_limit``; otherwise it is joined by a shuffle, and AQE splits
+    a hot group's partition.
+    """
+    levels = max(1, (cut_points + 1).bit_length())
+    probes = [i / cut_points for i in range(1, cut_points)]
+    # The two columns are read four times below; a reliable checkpoint computes them once.
+    v = df.select(F.col(group), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull()).checkpoint()
+    head = v.groupBy(group).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.max("_v").alias("_mx"),
+        F.array_sort(F.percentile_approx("_v", probes, accuracy)).alias("_cuts"),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    groups = head.count()
+    cuts = head.select(group, "_cuts")
+    if groups * cut_points <= broadcast_limit:
+        cuts = F.broadcast(cuts)
+    tagged = v.join(cuts, group).select(group, "_v", _count_at_most(F.col("_cuts"), F.col("_v"), levels).alias("_b"))
+    counts = tagged.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_c"))
+    w = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     half = F.ceil(F.col("_n") / F.lit(2)).cast("long")
-    hit = (F.col("_upto") - F.col("_c") < half) & (F.col("_upto") >= half)
-    return (ranked.groupBy(group).agg(
-        F.first("_n").alias("respondents"),
-        F.max(F.when(hit, F.col(value))).alias("median_" + value),
-        F.max(value).alias("max_" + value),
-    ))
+    located = (counts.withColumn("_upto", F.sum("_c").over(w))
+               .join(head.select(group, "_n"), group)
+               .where((F.col("_upto") - F.col("_c") < half) & (F.col("_upto") >= half))
+               .select(group, "_b", (half - (F.col("_upto") - F.col("_c"))).alias("_local")))
+    inside = (tagged.join(F.broadcast(located) if groups <= broadcast_limit else located, [group, "_b"])
+              .groupBy(group, "_local", "_v").agg(F.count(F.lit(1)).alias("_c")))
+    w_in = Window.partitionBy(group).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = inside.withColumn("_upto", F.sum("_c").over(w_in))
+    median = (ranked.where((F.col("_upto") - F.col("_c") < F.col("_local")) & (F.col("_upto") >= F.col("_local")))
+              .select(group, F.col("_v").alias("median_" + value)))
+    return head.join(median, group).select(
+        group, F.col("_n").alias("respondents"), "median_" + value, F.col("_mx").alias("max_" + value))
 
 
 def approx_quantiles(values: DataFrame, column: str, fractions=STAT_FRACTIONS, names=STAT_NAMES,
