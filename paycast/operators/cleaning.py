@@ -77,38 +77,51 @@ def fill_unknown(df: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     return df.withColumns({c: C.fill_text(F.col(c), spec.fill_value) for c in present})
 
 
-def clean_survey(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC, keep_key: bool = True,
-                 low: float | None = None, high: float | None = None) -> DataFrame:
-    """Raw survey rows to the clean, deduplicated, labelled training table.
+def dedup_groups(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Distinct normalised modelling combinations with their smallest key and raw row count.
 
-    With ``keep_key`` each clean row carries the smallest key among the raw rows
-    it came from, as its first column.
+    The one shuffle that the clean table, the funnel and the outlier
+    diagnostics all derive from.
     """
-    deduped = dedup_rows(nullify_missing(raw, spec), spec)
-    labelled = filter_positive(parse_label(deduped, spec), spec)
+    return (nullify_missing(raw, spec).groupBy(*spec.modelling_columns)
+            .agg(F.min(spec.key).alias(spec.key), F.count(F.lit(1)).alias("raw_rows")))
+
+
+def clean_from_groups(groups: DataFrame, spec: SurveySpec = DEFAULT_SPEC, keep_key: bool = True,
+                      low: float | None = None, high: float | None = None) -> DataFrame:
+    """The clean table from deduplicated groups (see :func:`clean_survey`)."""
+    labelled = filter_positive(parse_label(groups, spec), spec)
     ranged = filter_plausible_range(with_experience(labelled, spec), spec, low, high)
     logged = ranged.withColumn(spec.log_label, C.log1p_target(F.col(spec.label)))
     filled = fill_unknown(logged, spec)
     return filled.select(*([spec.key] if keep_key else []), *spec.clean_columns)
 
 
+def clean_survey(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC, keep_key: bool = True,
+                 low: float | None = None, high: float | None = None) -> DataFrame:
+    """Raw survey rows to the clean, deduplicated, labelled training table.
+
+    With ``keep_key`` each clean row carries the smallest key among the raw rows
+    it came from, as its first column.  Catalyst pushes the label filters below
+    the deduplicating aggregate, so only labelled rows are shuffled.
+    """
+    return clean_from_groups(dedup_rows(nullify_missing(raw, spec), spec), spec, keep_key, low, high)
+
+
+def positive_labels_from_groups(groups: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    return filter_positive(parse_label(groups, spec), spec).select(spec.key, spec.label)
+
+
 def positive_labels(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Labels of deduplicated rows that parse and are positive: the input of the outlier diagnostics."""
-    deduped = dedup_rows(nullify_missing(raw, spec), spec)
-    return filter_positive(parse_label(deduped, spec), spec).select(spec.key, spec.label)
+    return positive_labels_from_groups(dedup_rows(nullify_missing(raw, spec), spec), spec)
 
 
-def cleaning_funnel(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC,
-                    low: float | None = None, high: float | None = None) -> DataFrame:
-    """Rows surviving each cleaning step, computed in one aggregate pass.
-
-    Deduplication keeps a count of raw rows per group, so the whole funnel needs
-    one shuffle (the deduplicating aggregate) and one tiny global aggregate.
-    """
+def funnel_from_groups(groups: DataFrame, spec: SurveySpec = DEFAULT_SPEC,
+                       low: float | None = None, high: float | None = None) -> DataFrame:
+    """The cleaning funnel from deduplicated groups carrying ``raw_rows``: one tiny global aggregate."""
     low = spec.min_label if low is None else low
     high = spec.max_label if high is None else high
-    normalised = nullify_missing(raw, spec, keep_key=False)
-    groups = normalised.groupBy(*spec.modelling_columns).agg(F.count(F.lit(1)).alias("raw_rows"))
     label = C.parse_amount(F.col(spec.target))
     flags = groups.select(
         "raw_rows",
@@ -132,3 +145,15 @@ def cleaning_funnel(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC,
         for i, name in enumerate(FUNNEL_STEPS)
     ])
     return totals.select(F.inline(steps))
+
+
+def cleaning_funnel(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC,
+                    low: float | None = None, high: float | None = None) -> DataFrame:
+    """Rows surviving each cleaning step, computed in one aggregate pass.
+
+    Deduplication keeps a count of raw rows per group, so the whole funnel needs
+    one shuffle (the deduplicating aggregate) and one tiny global aggregate.
+    """
+    groups = nullify_missing(raw, spec, keep_key=False).groupBy(*spec.modelling_columns) \
+        .agg(F.count(F.lit(1)).alias("raw_rows"))
+    return funnel_from_groups(groups, spec, low, high)

@@ -89,9 +89,12 @@ def cleaning_job(raw: DataFrame, out_dir: str) -> dict[str, str]:
     Returns the paths written.  The clean table keeps ``ResponseId``.
     """
     paths = {"clean": f"{out_dir}/clean", "funnel": f"{out_dir}/funnel", "diagnostics": f"{out_dir}/diagnostics"}
-    cleaning.clean_survey(raw, SPEC, keep_key=True).write.mode("overwrite").parquet(paths["clean"])
-    write_json_rows(cleaning.cleaning_funnel(raw, SPEC), paths["funnel"])
-    write_json_rows(discrete_quantiles(cleaning.positive_labels(raw, SPEC), SPEC.label), paths["diagnostics"])
+    # One deduplicating shuffle feeds all three outputs; the checkpoint also cuts the lineage.
+    groups = cleaning.dedup_groups(raw, SPEC).checkpoint()
+    cleaning.clean_from_groups(groups, SPEC, keep_key=True).write.mode("overwrite").parquet(paths["clean"])
+    write_json_rows(cleaning.funnel_from_groups(groups, SPEC), paths["funnel"])
+    write_json_rows(discrete_quantiles(cleaning.positive_labels_from_groups(groups, SPEC), SPEC.label),
+                    paths["diagnostics"])
     return paths
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 def write_single_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with one headered CSV part.
 
-    Only for aggregated, report-sized frames: ``coalesce(1)`` funnels every row
-    through one task.  Spaces are kept as they are.
+    The rows are computed in parallel and then moved to one task that writes
+    the file (``repartition(1)``, unlike ``coalesce(1)``, keeps the upstream
+    work spread out).  Spaces are kept as they are.
     """
-    (df.coalesce(1).write.mode("overwrite")
+    (df.repartition(1).write.mode("overwrite")
      .option("header", True)
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
