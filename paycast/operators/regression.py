@@ -206,13 +206,13 @@ def tune(train: DataFrame, validation: DataFrame, cand: Candidate, spec: SurveyS
 def mean_baseline(train: DataFrame, validation: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Validation rows predicted with the average train label: ``mean_prediction, rmse, mae, r2``.
 
-    The train mean is a one-row aggregate cross-joined onto validation rows
-    (a broadcast of one row).
+    The train mean is a scalar subquery: Spark computes it once as its own
+    job and inlines the value into the validation aggregate, no join needed.
     """
-    mean = train.agg(F.avg(spec.label).alias("mean_prediction"))
-    scored = validation.select(spec.label).crossJoin(F.broadcast(mean))
-    m = error_metrics(scored.withColumn("_p", F.col("mean_prediction")), spec.label, "_p")
-    return mean.crossJoin(m).select("mean_prediction", "rmse", "mae", "r2")
+    mean = train.agg(F.avg(spec.label)).scalar()
+    scored = validation.select(spec.label, mean.alias("_p"))
+    m = error_metrics(scored, spec.label, "_p")
+    return m.select(mean.alias("mean_prediction"), "rmse", "mae", "r2")
 
 
 def _close(a: Column, b: Column, tolerance: float) -> Column:

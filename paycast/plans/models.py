@@ -22,7 +22,7 @@ from paycast.plans.messages import decode_events, log_at, tuning_results
 from paycast.plans.survey import SPEC, SURVEY, survey
 from paycast.sources import models as store
 from paycast.sources.logs import LogLocation, read_log_stream
-from paycast.sources.reports import write_single_csv
+from paycast.sources.reports import write_csv_parts, write_single_csv
 from paycast.sources.tables import table_path
 from paycast.spec import PREDICTION_SCHEMA
 from paycast.streaming import requests as R
@@ -203,10 +203,14 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every leaderboard row formatted for the report, written as one CSV and returned."""
+    """Every leaderboard row formatted for the report, written as CSV parts and returned.
+
+    The table holds the leaderboards of every tuning run, so it is written one
+    part per task instead of through a single writer.
+    """
     rows = reports.comparison_rows(tuning_results(spark, data_dir))
     out = fresh_dir(spark, "model_comparison_report")
-    write_single_csv(rows, out)
+    write_csv_parts(rows, out)
     return spark.read.schema(rows.schema).option("header", True).option("ignoreLeadingWhiteSpace", False) \
         .option("ignoreTrailingWhiteSpace", False).csv(out)
 

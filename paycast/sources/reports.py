@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 
 def write_single_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with one headered CSV part.
+    """Overwrite ``path`` with one headered CSV part, for report-sized frames.
 
     The rows are computed in parallel and then moved to one task that writes
     the file (``repartition(1)``, unlike ``coalesce(1)``, keeps the upstream
@@ -19,6 +19,19 @@ def write_single_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
+def write_csv_parts(df: DataFrame, path: str) -> None:
+    """Overwrite ``path`` with headered CSV parts, one per task, for tables of any size.
+
+    Each part carries its own header, so ``spark.read.option("header", True)``
+    reads the folder back as one table.  Spaces are kept as they are.
+    """
+    (df.write.mode("overwrite")
+     .option("header", True)
+     .option("ignoreLeadingWhiteSpace", False)
+     .option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
+
+
 def write_json_rows(df: DataFrame, path: str, single_file: bool = True) -> None:
     """Overwrite ``path`` with JSON lines, nulls written out; one part for report-sized frames."""
     out = df.coalesce(1) if single_file else df
