@@ -113,11 +113,15 @@ def _count_at_most(cuts: Column, v: Column, levels: int) -> Column:
 
 
 def grouped_lower_median(df: DataFrame, group: str, value: str, cut_points: int = 256,
-                         accuracy: int = 10_000, broadcast_limit: int = 5_000_000) -> DataFrame:
+                         accuracy: int = 10_000, broadcast_limit: int = 5_000_000,
+                         exact_group_limit: int = 1_000_000) -> DataFrame:
     """Per group: count, exact lower median (position ceil(n/2)) and max of ``value``.
 
-    No group is ever ranked whole, so a group holding a third of the table is
-    fine:
+    One cheap aggregate first finds the largest group.  When no group holds
+    more than ``exact_group_limit`` values, a single ``percentile_disc``
+    aggregate is exact and its per-group buffer is bounded by that check.
+    Otherwise no group is ever ranked whole, so a group holding a third of the
+    table is fine:
 
     1. one aggregate gives each group's count, max and about ``cut_points``
        approximate cut points (bounded memory per group);
@@ -131,10 +135,17 @@ def grouped_lower_median(df: DataFrame, group: str, value: str, cut_points: int
     ``broadcast_limit``; otherwise it is joined by a shuffle, and AQE splits
     a hot group's partition.
     """
+    v = df.select(F.col(group), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    largest = v.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    if largest is None or largest <= exact_group_limit:
+        return v.groupBy(group).agg(
+            F.count(F.lit(1)).alias("respondents"),
+            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _v)").alias("median_" + value),
+            F.max("_v").alias("max_" + value))
     levels = max(1, (cut_points + 1).bit_length())
     probes = [i / cut_points for i in range(1, cut_points)]
     # The two columns are read four times below; a reliable checkpoint computes them once.
-    v = df.select(F.col(group), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull()).checkpoint()
+    v = v.checkpoint()
     head = v.groupBy(group).agg(
         F.count(F.lit(1)).alias("_n"),
         F.max("_v").alias("_mx"),

@@ -6,6 +6,8 @@ import math
 import random
 from fractions import Fraction
 
+import pytest
+
 from paycast.operators.quantiles import STAT_FRACTIONS, STAT_NAMES, discrete_quantiles, grouped_lower_median
 
 
@@ -14,14 +16,16 @@ def lower_median(xs):
     return xs[math.ceil(len(xs) / 2) - 1]
 
 
-def test_grouped_lower_median_with_a_hot_group(spark):
+@pytest.mark.parametrize("exact_group_limit", [0, 1_000_000], ids=["bucketed", "one-aggregate"])
+def test_grouped_lower_median_with_a_hot_group(spark, exact_group_limit):
     rng = random.Random(3)
     rows = [("hot", float(rng.randint(1, 500))) for _ in range(20000)]       # a third-of-the-table group
     rows += [("hot", 250.0)] * 5000                                            # with a repeated value
     rows += [(f"g{i}", float(rng.randint(1, 50))) for i in range(300) for _ in range(rng.randint(1, 30))]
     rows += [("one", 7.0), ("pair", 5.0), ("pair", 15.0), ("nulls", None), ("nulls", 3.0)]
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {r.g: (r.respondents, r.median_x, r.max_x) for r in grouped_lower_median(df, "g", "x", cut_points=16).collect()}
+    got = {r.g: (r.respondents, r.median_x, r.max_x) for r in grouped_lower_median(
+        df, "g", "x", cut_points=16, exact_group_limit=exact_group_limit).collect()}
     groups = {}
     for g, x in rows:
         if x is not None:
