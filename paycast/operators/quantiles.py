@@ -4,10 +4,11 @@ An exact quantile here is the element at 1-based position ``ceil(p * n)`` of the
 n values in ascending order (repeats counted, no interpolation).  Spark's
 ``percentile_disc`` keeps every distinct value of a group in one aggregation
 buffer, which for a global quantile means one task holds the whole value
-domain.  :func:`discrete_quantiles` instead
+domain.  :func:`discrete_quantiles` therefore counts first: up to a checked
+size it takes one ``percentile_disc`` aggregate; beyond it, it
 
-1. takes one pass for ``n``, ``max`` and ~1k approximate cut points
-   (``percentile_approx`` with bounded memory),
+1. takes one pass for ~1k approximate cut points (``percentile_approx`` with
+   bounded memory),
 2. buckets the values by those cut points and counts per bucket (<= 1k rows
    reach the driver),
 3. locates each wanted position in its bucket on the driver, and
@@ -19,6 +20,7 @@ domain.  :func:`discrete_quantiles` instead
 from __future__ import annotations
 
 import bisect
+import math
 from fractions import Fraction
 
 from pyspark import StorageLevel
@@ -54,25 +56,32 @@ def _bucketed(values: DataFrame, column: str, cuts: list[float]) -> DataFrame:
 
 def discrete_quantiles(values: DataFrame, column: str, fractions=STAT_FRACTIONS,
                        names=STAT_NAMES, include_max: bool = True, cut_points: int = 256,
-                       accuracy: int = 100_000) -> DataFrame:
+                       accuracy: int = 100_000, exact_limit: int = 1_000_000) -> DataFrame:
     """Exact discrete quantiles of ``column`` as ``(stat, value)`` rows; nulls ignored.
 
-    All values null (or no rows) gives every stat null.
+    All values null (or no rows) gives every stat null.  At most
+    ``exact_limit`` values are taken by one ``percentile_disc`` aggregate
+    (whose buffer holds the distinct values), provided its floating-point
+    position ``ceil(p * n)`` equals the exact one for every fraction.
     """
     spark: SparkSession = values.sparkSession
     v = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    probes = [i / cut_points for i in range(1, cut_points)]
-    head = v.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max("v").alias("mx"),
-        F.percentile_approx("v", probes, accuracy).alias("cuts"),
-    ).collect()[0]
+    head = v.agg(F.count(F.lit(1)).alias("n"), F.max("v").alias("mx")).collect()[0]
     n = int(head["n"])
     wanted = list(zip(names, fractions))
     if n == 0:
         rows = [(name, None) for name, _ in wanted] + ([("max", None)] if include_max else [])
         return spark.createDataFrame(rows, _STAT_SCHEMA)
-    cuts = sorted(set(float(c) for c in (head["cuts"] or []) if c == c and abs(c) != float("inf")))
+    max_row = spark.createDataFrame([("max", float(head["mx"]))], _STAT_SCHEMA)
+    if n <= exact_limit and all(max(1, math.ceil(float(f) * n)) == rank_position(f, n) for _, f in wanted):
+        levels = ", ".join(repr(float(f)) for _, f in wanted)
+        q = v.agg(F.expr(f"percentile_disc(array({levels})) WITHIN GROUP (ORDER BY v)").alias("q"))
+        entries = [F.struct(F.lit(name).alias("stat"), F.col("q")[i].alias("value")) for i, (name, _) in enumerate(wanted)]
+        picked = q.select(F.inline(F.array(*entries)))
+        return picked.unionByName(max_row) if include_max else picked
+    probes = [i / cut_points for i in range(1, cut_points)]
+    approx = v.agg(F.percentile_approx("v", probes, accuracy).alias("cuts")).collect()[0]["cuts"]
+    cuts = sorted(set(float(c) for c in (approx or []) if c == c and abs(c) != float("inf")))
     bucketed = _bucketed(v, "v", cuts)
     counts = dict(bucketed.groupBy("bucket").count().collect())
     starts, running = {}, 0
@@ -94,9 +103,7 @@ def discrete_quantiles(values: DataFrame, column: str, fractions=STAT_FRACTIONS,
     picked = (target_df.join(ranked, "bucket")
               .where((F.col("local") > F.col("upto") - F.col("c")) & (F.col("local") <= F.col("upto")))
               .select("stat", F.col("v").alias("value")))
-    if include_max:
-        picked = picked.unionByName(spark.createDataFrame([("max", float(head["mx"]))], _STAT_SCHEMA))
-    return picked
+    return picked.unionByName(max_row) if include_max else picked
 
 
 def _count_at_most(cuts: Column, v: Column, levels: int) -> Column:

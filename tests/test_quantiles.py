@@ -34,11 +34,12 @@ def test_grouped_lower_median_with_a_hot_group(spark, exact_group_limit):
     assert got["pair"][1] == 5.0
 
 
-def test_discrete_quantiles_match_positions(spark):
+@pytest.mark.parametrize("exact_limit", [0, 1_000_000], ids=["bucketed", "one-aggregate"])
+def test_discrete_quantiles_match_positions(spark, exact_limit):
     rng = random.Random(5)
     xs = [rng.choice([1.0, 2.0, 2.0, 1e6]) if i % 7 == 0 else rng.gauss(0, 1e4) for i in range(30000)]
     df = spark.createDataFrame([(x,) for x in xs] + [(None,)], "x double")
-    got = {r.stat: r.value for r in discrete_quantiles(df, "x", cut_points=32).collect()}
+    got = {r.stat: r.value for r in discrete_quantiles(df, "x", cut_points=32, exact_limit=exact_limit).collect()}
     s = sorted(xs)
     for name, frac in zip(STAT_NAMES, STAT_FRACTIONS):
         pos = max(1, math.ceil(Fraction(frac) * len(s)))
