@@ -10,5 +10,16 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; filters and projections push into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """Read ``<data_dir>/<name>.parquet``; filters and projections push into the scan.
+
+    A table stored as fewer splits than the session has cores (one small file
+    with one row group) would run every per-row parse in a handful of tasks,
+    so it is spread round-robin over the cores.  Filters and column pruning
+    still reach the scan below that exchange.  A large table already scans
+    as at least as many splits as cores and is returned as read.
+    """
+    df = spark.read.parquet(table_path(data_dir, name))
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
