@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paycast.llm.steps import bit_filter, connected_components, may_hold, saved
@@ -146,10 +146,24 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return full.where(100 * common >= MIN_SIMILARITY * union).select("a", "b").distinct()
 
 
-def _reachable(a: str, b: str) -> Column:
-    """Whether two sets can reach the similarity when neither shares its own shingles with any other set."""
-    most = F.least(F.col(f"{a}.shared"), F.col(f"{b}.shared"))
-    return (100 + MIN_SIMILARITY) * most >= MIN_SIMILARITY * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+def rare_shingle_pairs(nodes: DataFrame, sets: DataFrame, counts: DataFrame) -> DataFrame:
+    """Pairs of nodes of different components, one of them outside the main one, that may reach the similarity.
+
+    Sets of sizes m and n need ``c`` common shingles for it.  With all shingles in
+    one order, rarest first, such sets share one among the first m - c + 1 and
+    n - c + 1 of theirs.  Copies that differ from each other have their own edits
+    there, so even in a large group few pairs are left.
+    """
+    ordered = Window.partitionBy("node").orderBy("n", "shingle")
+    placed = (sets.select("node", F.explode("shingles").alias("shingle")).join(nodes, "node").join(counts, "shingle")
+              .withColumn("place", F.row_number().over(ordered) - 1))
+    placed = saved(placed.where(100 * F.col("place") <= (100 - MIN_SIMILARITY) * F.col("size")).drop("n"), "rarest")
+    x, y = placed.where("outside").alias("x"), placed.alias("y")
+    common = F.ceil((MIN_SIMILARITY * (F.col("x.size") + F.col("y.size"))) / (100 + MIN_SIMILARITY) - 1e-9)
+    pairs = x.join(y, (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.component") != F.col("y.component"))
+                   & (~F.col("y.outside") | (F.col("x.node") < F.col("y.node")))
+                   & (F.col("x.place") + common <= F.col("x.size")) & (F.col("y.place") + common <= F.col("y.size")))
+    return pairs.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -168,8 +182,9 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     sets = shingles_of(may_hold(docs, "doc_id", bit_filter(chosen, "doc_id")))
     sets = saved(sets.join(chosen, ["doc_id", "node"], "left_semi"), "sets")
 
-    own = (sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
-           .agg(F.count("*").alias("n"), F.min("node").alias("node")).where("n = 1").groupBy("node").agg(F.count("*").alias("own")))
+    counts = saved(sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+                   .agg(F.count("*").alias("n"), F.min("node").alias("node")), "counts")
+    own = counts.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
     sizes = sets.select("node", F.size("shingles").alias("size")).distinct().join(own, "node", "left")
     sizes = sizes.select("node", "size", (F.col("size") - F.coalesce("own", F.lit(0))).alias("shared"))
     sizes = saved(sizes.where(100 * F.col("shared") >= MIN_SIMILARITY * F.col("size")), "sizes")
@@ -188,11 +203,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min(F.struct((-F.col("shared") / F.col("size")).alias("own"), "node", "component")).alias("home"),
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     mixed = saved(mixed.select("bucket", F.col("home.component").alias("home")), "mixed")
-    there = labelled.join(mixed, "bucket")
-    x, y = there.where("component <> home").alias("x"), there.alias("y")
-    rest = x.join(y, (F.col("x.bucket") == F.col("y.bucket")) & (F.col("x.component") != F.col("y.component"))
-                  & ((F.col("y.component") == F.col("y.home")) | (F.col("x.node") < F.col("y.node"))) & _reachable("x", "y"))
-    rest = rest.select(F.greatest("x.node", "y.node").alias("a"), F.least("x.node", "y.node").alias("b")).distinct()
+    nodes = labelled.join(mixed, "bucket").groupBy("node", "component", "size").agg(F.max(F.expr("component <> home")).alias("outside"))
+    rest = rare_shingle_pairs(saved(nodes, "nodes"), sets, counts.select("shingle", "n"))
     links = links.union(similar_pairs(saved(rest, "pairs"), sets))
 
     groups = saved(connected_components(links), "groups")
