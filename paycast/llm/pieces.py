@@ -20,7 +20,6 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,23 +27,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paycast.llm.remembered import RememberedIds, gather
 from paycast.llm.text import slices
 from paycast.sources.tables import read_table
 
 MARK = "▁"
 SLICE = 8 << 20
-# Distinct words and pairs of pieces a worker process remembers before it starts anew.
+# Pairs of pieces a worker process remembers before it starts anew.
 REMEMBERED = 1_000_000
 
 _TEXT = pa.large_string()
 
 
-def gather(values: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The runs ``values[begin:begin + size]`` end to end, and the places where they end, from 0 on."""
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    return values[np.arange(ends[-1]) + np.repeat(begin - ends[:-1], sizes)], ends
-
-
 class PieceEncoder:
     """Encodes and decodes with the vocabulary of a SentencePiece byte-pair model file."""
 
@@ -73,7 +67,7 @@ class PieceEncoder:
         self.content = np.frombuffer(b"".join(content), np.uint8)
         self.sizes = np.array([len(c) for c in content])
         self.begin = np.cumsum(self.sizes) - self.sizes
-        self.known: dict[str, list[int]] = {}
+        self.known = RememberedIds(lambda words: self._walk([w.replace(" ", MARK) for w in words]))
         self.free: dict[tuple[str, str], bool] = {}
 
     def _stays_apart(self, left: str, right: str) -> bool:
@@ -153,19 +147,9 @@ class PieceEncoder:
         cut[1:-1] = ~self.joined[data[:-1], data[1:]]
         cut[bounds] = True
         cuts = np.flatnonzero(cut) if len(data) else np.zeros(1, np.int64)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         if len(self.free) > REMEMBERED:
             self.free.clear()
-        new = sorted(w for w in distinct if w not in self.known)
-        self.known.update(zip(new, self._walk([w.replace(" ", MARK) for w in new]), strict=True))
-        lists = [self.known[w] for w in distinct]
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        flat = np.fromiter(chain.from_iterable(lists), np.int32, int(sizes.sum()))
-        code = words.indices.to_numpy()
-        ids, ends = gather(flat, (np.cumsum(sizes) - sizes)[code], sizes[code])
+        ids, ends = self.known.of_segments(data, cuts)
         return pa.LargeListArray.from_arrays(pa.array(ends[np.searchsorted(cuts, bounds)]), pa.array(ids))
 
     def decode(self, lists: pa.Array) -> pa.Array:

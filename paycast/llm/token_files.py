@@ -21,7 +21,6 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,7 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paycast.llm.remembered import RememberedIds
 from paycast.llm.text import slices
 from paycast.sources.tables import read_table
 from paycast.workspace import fresh_dir
@@ -37,8 +37,6 @@ from paycast.workspace import fresh_dir
 SEQUENCE_IDS = 2048
 BATCH_ROWS = 128
 END_ID = 2
-# Distinct pieces whose ids a task remembers before it starts anew.
-REMEMBERED = 1_000_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -81,7 +79,10 @@ class PiecewiseEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, list[int]] = {}
+        self.known = RememberedIds(self._encode)
+
+    def _encode(self, pieces: list[str]) -> Iterator[list[int]]:
+        return (e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts end to end, and the number of ids of each text."""
@@ -92,20 +93,7 @@ class PiecewiseEncoder:
         starts = np.zeros(len(data) + 1, bool)
         starts[bounds] = starts[safe_cuts(data)] = True
         cuts = np.flatnonzero(starts)
-        pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        distinct = pieces.dictionary.to_pylist()
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [p for p in distinct if p not in self.known]
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)), strict=True))
-        lists = [self.known[p] for p in distinct]
-        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
-        flat = np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum()))
-        begin = np.cumsum(sizes) - sizes
-        code = pieces.indices.to_numpy()
-        each = sizes[code]
-        ends = np.concatenate([[0], np.cumsum(each)])
-        ids = flat[np.arange(ends[-1]) + np.repeat(begin[code] - ends[:-1], each)]
+        ids, ends = self.known.of_segments(data, cuts)
         return ids, np.diff(ends[np.searchsorted(cuts, bounds)])
 
 
