@@ -89,16 +89,18 @@ def thread_starts(links: DataFrame) -> DataFrame:
     """For every reply the turn its thread starts with, and how many replies lie between: conv_id, turn, reply_to, thread, depth.
 
     Each round doubles how far back a message sees, so a thread of n messages takes log2(n) rounds.
+    Messages that have reached the start are only looked up from then on.
     """
-    state = saved(links.withColumns({"thread": F.col("reply_to"), "depth": F.lit(1).cast("long")}), "threads")
-    while True:
-        above = state.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("up"), F.col("depth").alias("more"))
-        state = saved(state.join(above, ["conv_id", "thread"], "left").select(
-            "conv_id", "turn", "reply_to", F.coalesce("up", "thread").alias("thread"),
-            (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"), F.col("up").isNotNull().alias("moved")), "threads")
-        if state.where("moved").isEmpty():
-            return state.drop("moved")
-        state = state.drop("moved")
+    columns = ["conv_id", "turn", "reply_to", "thread", "depth"]
+    moving = saved(links.withColumns({"thread": F.col("reply_to"), "depth": F.lit(1).cast("long")}).select(columns), "threads")
+    settled = moving.limit(0)
+    while not moving.isEmpty():
+        above = settled.union(moving).select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("up"), F.col("depth").alias("more"))
+        seen = saved(moving.join(above, ["conv_id", "thread"], "left"), "threads")
+        settled = settled.union(seen.where("up is null").select(columns))
+        moving = seen.where("up is not null").select("conv_id", "turn", "reply_to", F.col("up").alias("thread"),
+                                                     (F.col("depth") + F.col("more")).alias("depth"))
+    return settled
 
 
 def reply_threads(messages: DataFrame) -> DataFrame:
