@@ -32,9 +32,9 @@ from paycast.llm.text import slices
 from paycast.sources.tables import read_table
 
 MARK = "▁"
-SLICE = 8 << 20
-# Pairs of pieces a worker process remembers before it starts anew.
-REMEMBERED = 1_000_000
+SLICE = 4 << 20
+# Words, and pairs of pieces, that a worker process remembers before it starts anew.
+REMEMBERED = 500_000
 
 _TEXT = pa.large_string()
 
@@ -67,12 +67,12 @@ class PieceEncoder:
         self.content = np.frombuffer(b"".join(content), np.uint8)
         self.sizes = np.array([len(c) for c in content])
         self.begin = np.cumsum(self.sizes) - self.sizes
-        self.known = RememberedIds(lambda words: self._walk([w.replace(" ", MARK) for w in words]))
-        self.free: dict[tuple[str, str], bool] = {}
+        self.known = RememberedIds(lambda words: self._walk([w.replace(" ", MARK) for w in words]), REMEMBERED)
+        # Whether two pieces may follow each other, by both their ids; whether a piece may begin a word, by its own.
+        self.free: dict[int, bool] = {}
 
-    def _stays_apart(self, left: str, right: str) -> bool:
-        """Whether merging the characters of both pieces, best score first, ends in exactly these two."""
-        parts = [*left, *right]
+    def _merged(self, parts: list[str]) -> list[str]:
+        """The parts after merging neighbours into pieces, best score first, as long as any can be."""
         while len(parts) > 1:
             scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
             best = max(scores)
@@ -80,12 +80,20 @@ class PieceEncoder:
                 break
             at = scores.index(best)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts == [left, right]
+        return parts
+
+    def _may_follow(self, left: str, piece: str) -> bool:
+        """Whether merging the characters of both ends in exactly these two; ``left`` is empty at the start of a word."""
+        key = (self.ids.get(left, len(self.sizes)) + 1 if left else 0) << 32 | self.ids[piece]
+        allowed = self.free.get(key)
+        if allowed is None:
+            allowed = self.free[key] = self._merged([*left, *piece]) == ([left, piece] if left else [piece])
+        return allowed
 
     def _walk(self, words: list[str]) -> Iterator[list[int]]:
         """The ids of each of the sorted words."""
         last: list[str] = [""]
-        before, endings, ids, free = "", self.endings, self.ids, self.free
+        before, endings, ids = "", self.endings, self.ids
         for word in words:
             shared = 0
             for a, b in zip(word, before, strict=False):
@@ -99,16 +107,8 @@ class PieceEncoder:
                     start -= 1
                 while start < end - 1:
                     piece = word[start:end]
-                    if piece in ids:
-                        left = last[start]
-                        if not left:
-                            allowed = self._is_whole(piece)
-                        else:
-                            allowed = free.get((left, piece))
-                            if allowed is None:
-                                allowed = free[left, piece] = self._stays_apart(left, piece)
-                        if allowed:
-                            break
+                    if piece in ids and self._may_follow(last[start], piece):
+                        break
                     start += 1
                 last.append(word[start:end])
             out: list[int] = []
@@ -121,20 +121,6 @@ class PieceEncoder:
             yield out[::-1]
             before = word
 
-    def _is_whole(self, piece: str) -> bool:
-        """Whether merging a piece's own characters leads to it."""
-        whole = self.free.get(("", piece))
-        if whole is None:
-            parts = [*piece]
-            while len(parts) > 1:
-                scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:], strict=False)]
-                at = scores.index(max(scores))
-                if scores[at] == -np.inf:
-                    break
-                parts[at:at + 2] = [parts[at] + parts[at + 1]]
-            whole = self.free["", piece] = len(parts) == 1
-        return whole
-
     def encode(self, texts: pa.Array) -> pa.LargeListArray:
         """The ids of each text."""
         texts = pc.replace_substring(pc.fill_null(texts.cast(_TEXT), ""), MARK, " ")
