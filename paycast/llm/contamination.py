@@ -30,7 +30,7 @@ from paycast.sources.tables import read_table
 WINDOW = 13
 SAMPLE_EVERY = 8
 # Text indexed at a time, and benchmark text searched for in one pass over the documents.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 BLOCK_BYTES = 16 << 20
 # A document is contaminated when a twentieth of its words are hit.
 CONTAMINATED_PARTS = 20

@@ -32,9 +32,9 @@ from paycast.llm.text import slices
 from paycast.sources.tables import read_table
 
 MARK = "▁"
-SLICE = 4 << 20
+SLICE = 2 << 20
 # Words, and pairs of pieces, that a worker process remembers before it starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 _TEXT = pa.large_string()
 

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,15 +33,17 @@ _UNSTEP = pow(_STEP, -1, 2**64)
 _GRAM = np.uint64(0xD6E8FEB86659FD93)
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first ``size`` powers of the hash's factor and of its inverse, modulo 2^64."""
-    out = []
-    for factor in (_STEP, _UNSTEP):
-        values = np.full(size, factor, np.uint64)
-        values[0] = 1
-        out.append(np.cumprod(values, dtype=np.uint64))
-    return out[0], out[1]
+_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+
+
+def _powers_up_to(size: int) -> list[np.ndarray]:
+    """At least ``size`` powers of the hash's factor and of its inverse, modulo 2^64."""
+    if len(_powers[0]) < size:
+        for i, factor in enumerate((_STEP, _UNSTEP)):
+            values = np.full(size + size // 8, factor, np.uint64)
+            values[0] = 1
+            _powers[i] = np.cumprod(values, dtype=np.uint64, out=values)
+    return _powers
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -80,10 +81,10 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def segment_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range."""
-    size = max(1 << 16, 1 << int(len(data)).bit_length())
-    powers, inverse = _powers(size)
+    powers, inverse = _powers_up_to(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * powers[:len(data)], dtype=np.uint64, out=total[1:])
+    np.multiply(_BYTE_VALUES[data], powers[:len(data)], out=total[1:])
+    np.cumsum(total, out=total)
     return mix((total[end] - total[start]) * inverse[start])
 
 
