@@ -109,7 +109,7 @@ def find_licenses(docs: DataFrame) -> DataFrame:
         F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.first("label").alias("label"),
         F.first("phrase").alias("phrase"), F.min("first").alias("first"), (F.max("last") + GRAM - 1).alias("last"),
         F.least(F.lit(1.0), F.sum("votes") / F.first("n_grams")).alias("score"))
-    span = F.when(F.col("score") >= COVERAGE, F.struct("label", "phrase", "first", "last", "score"))
+    span = F.when(F.col("label").isNotNull() & (F.col("score") >= COVERAGE), F.struct("label", "phrase", "first", "last", "score"))
     return spans.groupBy("row").agg(
         F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sort_array(F.collect_list(span)).alias("spans"))
 
