@@ -111,9 +111,7 @@ def log1p_target(c: Column | str) -> Column:
 
 def invert_log1p(c: Column | str) -> Column:
     """``exp(x) - 1``; null, NaN and negative results become 0.0, +Infinity stays."""
-    c = _col(c)
-    back = F.expm1(c)
-    return F.when(c.isNull() | F.isnan(back) | (back < F.lit(0.0)), F.lit(0.0)).otherwise(back)
+    return F.greatest(F.nanvl(F.expm1(_col(c)), F.lit(0.0)), F.lit(0.0))
 
 
 def fill_text(c: Column | str, value: str) -> Column:
@@ -122,8 +120,15 @@ def fill_text(c: Column | str, value: str) -> Column:
 
 
 def utc_wall_clock(ts: Column | str) -> Column:
-    """A timestamp's UTC wall-clock time as TIMESTAMP_NTZ, whatever the session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit("UTC"), _col(ts).cast("timestamp_ntz"))
+    """A timestamp's UTC wall-clock time as TIMESTAMP_NTZ, whatever the session zone.
+
+    Counted from the epoch: local time is ambiguous for an hour each year where
+    clocks are set back.
+    """
+    micros, day = F.unix_micros(_col(ts)), 86_400_000_000
+    days = F.floor(micros.cast("decimal(20,0)") / day).cast("int")
+    seconds = (F.pmod(micros, F.lit(day)).cast("decimal(20,0)") / 1_000_000).cast("decimal(18,6)")
+    return F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(days, F.lit(0), F.lit(0), seconds)
 
 
 def utc_iso_seconds(ts: Column | str) -> Column:
@@ -174,44 +179,41 @@ def _dekker_split(z: float) -> tuple[float, float]:
 def fixed_decimal_text(c: Column | str, places: int) -> Column:
     """Decimal text with exactly ``places`` digits after the dot, like ``format(x, '.4f')``.
 
-    Rounds to nearest on the exact binary value, exact halves to even.  The
-    product ``|x| * 10^places`` is split into a double and its exact error
-    (Dekker's two-product), so the rounding decision is exact and stays in
-    JVM arithmetic.  Negative values, including -0.0, keep their sign; NaN
-    and infinities are spelled NaN, inf and -inf.  Magnitudes beyond 2^52 / 10^places
-    fall back to Java's decimal formatting.
+    Rounds to nearest on the exact binary value, exact halves to even.  The whole
+    part is split off first, which is exact.  The product of the rest and
+    ``10^places`` is taken as a double and its exact error (Dekker's two-product),
+    so the rounding decision is exact too.  Negative values, including -0.0, keep
+    their sign; NaN and infinities are spelled NaN, inf and -inf.  Magnitudes from
+    2^63 on, which have no fraction, are written by Java's decimal formatting.
     """
     x = _col(c).cast("double")
     scale = float(10 ** places)
-    a = F.abs(x)
+    units = F.floor(F.abs(x))
+    a = F.abs(x) - units
     prod = a * F.lit(scale)
     t = a * F.lit(134217729.0)
     a_hi = t - (t - a)
     a_lo = a - a_hi
     b_hi, b_lo = _dekker_split(scale)
     err = ((a_hi * F.lit(b_hi) - prod) + a_hi * F.lit(b_lo) + a_lo * F.lit(b_hi)) + a_lo * F.lit(b_lo)
-    whole = F.floor(prod)
-    frac = prod - whole
+    down = F.floor(prod)
+    frac = prod - down
+    # With no places, the digit that a half is rounded to is the last one of the whole part.
+    odd = F.pmod(down if places else units, F.lit(2)) == 1
     round_up = (frac > F.lit(0.5)) | (
-        (frac == F.lit(0.5)) & ((err > F.lit(0.0)) | ((err == F.lit(0.0)) & (F.pmod(whole, F.lit(2)) == 1)))
-    )
-    units = (whole + F.when(round_up, F.lit(1)).otherwise(F.lit(0))).cast("string")
+        (frac == F.lit(0.5)) & ((err > F.lit(0.0)) | ((err == F.lit(0.0)) & odd)))
+    parts = down + F.when(round_up, F.lit(1)).otherwise(F.lit(0))
+    carried = parts >= F.lit(int(scale))
+    body = (units + F.when(carried, F.lit(1)).otherwise(F.lit(0))).cast("string")
     if places > 0:
-        padded = F.when(F.length(units) > F.lit(places), units).otherwise(F.lpad(units, places + 1, "0"))
-        body = F.concat(
-            F.left(padded, F.length(padded) - F.lit(places)),
-            F.lit("."),
-            F.right(padded, F.lit(places)),
-        )
-    else:
-        body = units
+        rest = F.when(carried, F.lit(0)).otherwise(parts).cast("string")
+        body = F.concat(body, F.lit("."), F.lpad(rest, places, "0"))
     sign = F.when(x.cast("string").startswith("-"), F.lit("-")).otherwise(F.lit(""))
-    fallback = F.regexp_replace(F.format_number(x, places), ",", "")
     return (
         F.when(x.isNull(), F.lit(None).cast("string"))
         .when(F.isnan(x), F.lit("NaN"))
         .when(x == F.lit(float("inf")), F.lit("inf"))
         .when(x == F.lit(float("-inf")), F.lit("-inf"))
-        .when(a >= F.lit(float(2 ** 52) / scale), fallback)
+        .when(F.abs(x) >= F.lit(float(2 ** 63)), F.regexp_replace(F.format_number(x, places), ",", ""))
         .otherwise(F.concat(sign, body))
     )

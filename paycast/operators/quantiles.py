@@ -1,183 +1,76 @@
-"""Exact and approximate discrete quantiles that scale past one task's memory.
+"""Exact and approximate discrete quantiles, of a whole column or of each group.
 
 An exact quantile here is the element at 1-based position ``ceil(p * n)`` of the
-n values in ascending order (repeats counted, no interpolation).  Spark's
-``percentile_disc`` keeps every distinct value of a group in one aggregation
-buffer, which for a global quantile means one task holds the whole value
-domain.  :func:`discrete_quantiles` therefore counts first: up to a checked
-size it takes one ``percentile_disc`` aggregate; beyond it, it
-
-1. takes one pass for ~1k approximate cut points (``percentile_approx`` with
-   bounded memory),
-2. buckets the values by those cut points and counts per bucket (<= 1k rows
-   reach the driver),
-3. locates each wanted position in its bucket on the driver, and
-4. ranks exactly only inside the few buckets that hold a wanted position, after
-   collapsing repeated values, so even a value that fills a third of the
-   table is a single row.
+n values in ascending order (repeats counted, no interpolation).  Repeated values
+are collapsed to counts, the distinct ones sorted over range partitions, and the
+partition holding each wanted position found from the partitions' totals.  Only
+there are values counted one by one, so no task sees more than its partition,
+however large the table or a single group is.
 """
 
 from __future__ import annotations
 
-import bisect
-import math
 from fractions import Fraction
 
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+
+from paycast.workspace import checkpoint_root
 
 STAT_NAMES = ("p1", "p25", "p50", "p75", "p95", "p99")
 STAT_FRACTIONS = (Fraction(1, 100), Fraction(25, 100), Fraction(50, 100),
                   Fraction(75, 100), Fraction(95, 100), Fraction(99, 100))
 
-_STAT_SCHEMA = T.StructType([T.StructField("stat", T.StringType()), T.StructField("value", T.DoubleType())])
-
 
-def rank_position(fraction: Fraction, n: int) -> int:
-    """1-based position ``ceil(fraction * n)``, computed exactly (at least 1)."""
-    num = fraction.numerator * n
-    pos = -(-num // fraction.denominator)
-    return max(pos, 1)
+def rank_position(fraction: Fraction, n: Column) -> Column:
+    """1-based position ``ceil(fraction * n)`` in whole numbers, at least 1."""
+    top, bottom = fraction.numerator, fraction.denominator
+    return F.greatest(F.lit(1), F.floor((n * top + (bottom - 1)).cast("decimal(38,0)") / bottom)).cast("long")
 
 
-def _bucketed(values: DataFrame, column: str, cuts: list[float]) -> DataFrame:
-    """Add ``bucket``: the index of the cut interval [cut_i, cut_{i+1}) holding the value.
+def _same(left: str, right: str, columns: list[str]) -> Column:
+    """Equality of the columns on both sides of a join, nulls equal to nulls."""
+    return F.expr(" and ".join(f"{left}.`{c}` <=> {right}.`{c}`" for c in columns))
 
-    Uses Spark ML's Bucketizer (a JVM binary search over the cut points).
-    """
-    from pyspark.ml.feature import Bucketizer
 
-    splits = [float("-inf"), *cuts, float("inf")]
-    out = Bucketizer(splits=splits, inputCol=column, outputCol="bucket", handleInvalid="keep").transform(values)
-    return out.withColumn("bucket", F.col("bucket").cast("int"))
+def values_at(df: DataFrame, groups: list[str], value: str, fractions: dict[str, Fraction]) -> DataFrame:
+    """Per group (null is one) and named fraction: the groups, ``_n`` values in it, ``stat`` and the exact ``value``."""
+    checkpoint_root(df.sparkSession)
+    counted = (df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+               .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    placed = counted.repartitionByRange(*groups, "_v").withColumn("_part", F.spark_partition_id()).checkpoint()
+    whole = Window.partitionBy(*groups)
+    totals = placed.groupBy(*groups, "_part").agg(F.sum("_c").alias("_in"))
+    wanted = F.array(*(F.struct(F.lit(name).alias("stat"), rank_position(fraction, F.col("_n")).alias("at"))
+                       for name, fraction in fractions.items()))
+    located = (totals.withColumn("_n", F.sum("_in").over(whole))
+               .withColumn("_before", F.sum("_in").over(whole.orderBy("_part")) - F.col("_in"))
+               .select("*", F.inline(wanted)).where("at > _before and at <= _before + _in"))
+    keys = [*groups, "_part"]
+    inside = placed.alias("p").join(located.alias("l"), _same("p", "l", keys)).select("p.*", "_n", "_before", "stat", "at")
+    upto = F.col("_before") + F.sum("_c").over(Window.partitionBy(*keys, "stat").orderBy("_v"))
+    return (inside.withColumn("_upto", upto).where("at <= _upto and at > _upto - _c")
+            .select(*groups, "_n", "stat", F.col("_v").alias("value")))
 
 
 def discrete_quantiles(values: DataFrame, column: str, fractions=STAT_FRACTIONS,
-                       names=STAT_NAMES, include_max: bool = True, cut_points: int = 256,
-                       accuracy: int = 100_000, exact_limit: int = 1_000_000) -> DataFrame:
+                       names=STAT_NAMES, include_max: bool = True) -> DataFrame:
     """Exact discrete quantiles of ``column`` as ``(stat, value)`` rows; nulls ignored.
 
-    All values null (or no rows) gives every stat null.  At most
-    ``exact_limit`` values are taken by one ``percentile_disc`` aggregate
-    (whose buffer holds the distinct values), provided its floating-point
-    position ``ceil(p * n)`` equals the exact one for every fraction.
-    """
-    spark: SparkSession = values.sparkSession
-    v = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    head = v.agg(F.count(F.lit(1)).alias("n"), F.max("v").alias("mx")).collect()[0]
-    n = int(head["n"])
-    wanted = list(zip(names, fractions))
-    if n == 0:
-        rows = [(name, None) for name, _ in wanted] + ([("max", None)] if include_max else [])
-        return spark.createDataFrame(rows, _STAT_SCHEMA)
-    max_row = spark.createDataFrame([("max", float(head["mx"]))], _STAT_SCHEMA)
-    if n <= exact_limit and all(max(1, math.ceil(float(f) * n)) == rank_position(f, n) for _, f in wanted):
-        levels = ", ".join(repr(float(f)) for _, f in wanted)
-        q = v.agg(F.expr(f"percentile_disc(array({levels})) WITHIN GROUP (ORDER BY v)").alias("q"))
-        entries = [F.struct(F.lit(name).alias("stat"), F.col("q")[i].alias("value")) for i, (name, _) in enumerate(wanted)]
-        picked = q.select(F.inline(F.array(*entries)))
-        return picked.unionByName(max_row) if include_max else picked
-    probes = [i / cut_points for i in range(1, cut_points)]
-    approx = v.agg(F.percentile_approx("v", probes, accuracy).alias("cuts")).collect()[0]["cuts"]
-    cuts = sorted(set(float(c) for c in (approx or []) if c == c and abs(c) != float("inf")))
-    bucketed = _bucketed(v, "v", cuts)
-    counts = dict(bucketed.groupBy("bucket").count().collect())
-    starts, running = {}, 0
-    for b in sorted(counts):
-        starts[b] = running
-        running += counts[b]
-    order = sorted(starts)
-    targets = []
-    for name, frac in wanted:
-        pos = rank_position(frac, n)
-        b = order[bisect.bisect_right([starts[x] for x in order], pos - 1) - 1]
-        targets.append((name, int(b), pos - starts[b]))
-    needed = sorted({b for _, b, _ in targets})
-    distinct = (bucketed.where(F.col("bucket").isin(needed))
-                .groupBy("bucket", "v").agg(F.count(F.lit(1)).alias("c")))
-    w = Window.partitionBy("bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = distinct.withColumn("upto", F.sum("c").over(w))
-    target_df = spark.createDataFrame(targets, "stat string, bucket int, local long")
-    picked = (target_df.join(ranked, "bucket")
-              .where((F.col("local") > F.col("upto") - F.col("c")) & (F.col("local") <= F.col("upto")))
-              .select("stat", F.col("v").alias("value")))
-    return picked.unionByName(max_row) if include_max else picked
-
-
-def _count_at_most(cuts: Column, v: Column, levels: int) -> Column:
-    """Number of entries of the ascending array ``cuts`` that are <= v, by binary search.
-
-    A fold over the powers of two below ``2**levels``: ``levels`` lookups per
-    row instead of a scan of every cut point.
-    """
-    steps = F.array(*[F.lit(1 << k) for k in reversed(range(levels))])
-    return F.aggregate(
-        steps, F.lit(0),
-        lambda acc, step: F.when((acc + step <= F.size(cuts)) & (F.element_at(cuts, acc + step) <= v), acc + step)
-        .otherwise(acc))
-
-
-def grouped_lower_median(df: DataFrame, group: str, value: str, cut_points: int = 256,
-                         accuracy: int = 10_000, broadcast_limit: int = 5_000_000,
-                         exact_group_limit: int = 1_000_000) -> DataFrame:
-    """Per group: count, exact lower median (position ceil(n/2)) and max of ``value``.
-
-    One cheap aggregate first finds the largest group.  When no group holds
-    more than ``exact_group_limit`` values, a single ``percentile_disc``
-    aggregate is exact and its per-group buffer is bounded by that check.
-    Otherwise no group is ever ranked whole, so a group holding a third of the
-    table is fine:
-
-    1. one aggregate gives each group's count, max and about ``cut_points``
-       approximate cut points (bounded memory per group);
-    2. every value gets the index of its cut interval (binary search) and the
-       rows are counted per (group, interval);
-    3. running counts over the (at most ``cut_points + 1``) intervals of a
-       group locate the interval holding position ceil(n/2);
-    4. only the distinct values of that one interval are ranked exactly.
-
-    The per-group cut table is broadcast when groups x cut points stays under
-    ``broadcast_limit``; otherwise it is joined by a shuffle, and AQE splits
-    a hot group's partition.
+    All values null (or no rows) gives every stat null.
     """
-    v = df.select(F.col(group), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    largest = v.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    if largest is None or largest <= exact_group_limit:
-        return v.groupBy(group).agg(
-            F.count(F.lit(1)).alias("respondents"),
-            F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY _v)").alias("median_" + value),
-            F.max("_v").alias("max_" + value))
-    levels = max(1, (cut_points + 1).bit_length())
-    probes = [i / cut_points for i in range(1, cut_points)]
-    # The two columns are read four times below; a reliable checkpoint computes them once.
-    v = v.checkpoint()
-    head = v.groupBy(group).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.max("_v").alias("_mx"),
-        F.array_sort(F.percentile_approx("_v", probes, accuracy)).alias("_cuts"),
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    groups = head.count()
-    cuts = head.select(group, "_cuts")
-    if groups * cut_points <= broadcast_limit:
-        cuts = F.broadcast(cuts)
-    tagged = v.join(cuts, group).select(group, "_v", _count_at_most(F.col("_cuts"), F.col("_v"), levels).alias("_b"))
-    counts = tagged.groupBy(group, "_b").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    half = F.ceil(F.col("_n") / F.lit(2)).cast("long")
-    located = (counts.withColumn("_upto", F.sum("_c").over(w))
-               .join(head.select(group, "_n"), group)
-               .where((F.col("_upto") - F.col("_c") < half) & (F.col("_upto") >= half))
-               .select(group, "_b", (half - (F.col("_upto") - F.col("_c"))).alias("_local")))
-    inside = (tagged.join(F.broadcast(located) if groups <= broadcast_limit else located, [group, "_b"])
-              .groupBy(group, "_local", "_v").agg(F.count(F.lit(1)).alias("_c")))
-    w_in = Window.partitionBy(group).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = inside.withColumn("_upto", F.sum("_c").over(w_in))
-    median = (ranked.where((F.col("_upto") - F.col("_c") < F.col("_local")) & (F.col("_upto") >= F.col("_local")))
-              .select(group, F.col("_v").alias("median_" + value)))
-    return head.join(median, group).select(
-        group, F.col("_n").alias("respondents"), "median_" + value, F.col("_mx").alias("max_" + value))
+    wanted = dict(zip(names, fractions, strict=True)) | ({"max": Fraction(1)} if include_max else {})
+    found = values_at(values, [], column, wanted).select("stat", "value")
+    stats = values.sparkSession.createDataFrame([(name,) for name in wanted], "stat string")
+    return stats.join(F.broadcast(found), "stat", "left")  # one row for each name at most
+
+
+def grouped_lower_median(df: DataFrame, group: str, value: str) -> DataFrame:
+    """Per group: count, exact lower median (position ceil(n/2)) and max of ``value``."""
+    found = values_at(df, [group], value, {"median": Fraction(1, 2), "max": Fraction(1)})
+    return found.groupBy(group).agg(
+        F.first("_n").alias("respondents"),
+        *(F.max(F.when(F.col("stat") == s, F.col("value"))).alias(f"{s}_{value}") for s in ("median", "max")))
 
 
 def approx_quantiles(values: DataFrame, column: str, fractions=STAT_FRACTIONS, names=STAT_NAMES,

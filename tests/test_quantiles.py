@@ -6,8 +6,6 @@ import math
 import random
 from fractions import Fraction
 
-import pytest
-
 from paycast.operators.quantiles import STAT_FRACTIONS, STAT_NAMES, discrete_quantiles, grouped_lower_median
 
 
@@ -16,16 +14,14 @@ def lower_median(xs):
     return xs[math.ceil(len(xs) / 2) - 1]
 
 
-@pytest.mark.parametrize("exact_group_limit", [0, 1_000_000], ids=["bucketed", "one-aggregate"])
-def test_grouped_lower_median_with_a_hot_group(spark, exact_group_limit):
+def test_grouped_lower_median_with_a_hot_group(spark):
     rng = random.Random(3)
     rows = [("hot", float(rng.randint(1, 500))) for _ in range(20000)]       # a third-of-the-table group
     rows += [("hot", 250.0)] * 5000                                            # with a repeated value
     rows += [(f"g{i}", float(rng.randint(1, 50))) for i in range(300) for _ in range(rng.randint(1, 30))]
     rows += [("one", 7.0), ("pair", 5.0), ("pair", 15.0), ("nulls", None), ("nulls", 3.0)]
     df = spark.createDataFrame(rows, "g string, x double")
-    got = {r.g: (r.respondents, r.median_x, r.max_x) for r in grouped_lower_median(
-        df, "g", "x", cut_points=16, exact_group_limit=exact_group_limit).collect()}
+    got = {r.g: (r.respondents, r.median_x, r.max_x) for r in grouped_lower_median(df, "g", "x").collect()}
     groups = {}
     for g, x in rows:
         if x is not None:
@@ -34,12 +30,11 @@ def test_grouped_lower_median_with_a_hot_group(spark, exact_group_limit):
     assert got["pair"][1] == 5.0
 
 
-@pytest.mark.parametrize("exact_limit", [0, 1_000_000], ids=["bucketed", "one-aggregate"])
-def test_discrete_quantiles_match_positions(spark, exact_limit):
+def test_discrete_quantiles_match_positions(spark):
     rng = random.Random(5)
     xs = [rng.choice([1.0, 2.0, 2.0, 1e6]) if i % 7 == 0 else rng.gauss(0, 1e4) for i in range(30000)]
     df = spark.createDataFrame([(x,) for x in xs] + [(None,)], "x double")
-    got = {r.stat: r.value for r in discrete_quantiles(df, "x", cut_points=32, exact_limit=exact_limit).collect()}
+    got = {r.stat: r.value for r in discrete_quantiles(df, "x").collect()}
     s = sorted(xs)
     for name, frac in zip(STAT_NAMES, STAT_FRACTIONS):
         pos = max(1, math.ceil(Fraction(frac) * len(s)))
