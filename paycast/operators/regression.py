@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import time
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import product
@@ -42,14 +43,25 @@ BASELINE_NAME = "MeanBaseline"
 
 @dataclass(frozen=True)
 class Candidate:
-    """A regressor family and its grid, each point a dict of parameters in grid order."""
+    """A Spark ML regressor class, or anything called like one, and its grid of parameters in grid order."""
 
-    name: str
-    grid: tuple[dict, ...]
+    estimator: Callable
+    grid: tuple[dict, ...] = ({},)
+
+    @property
+    def name(self) -> str:
+        return self.estimator.__name__
 
     def params_json(self, params: dict) -> str:
         return json.dumps(params)
 
+    def regressor(self, params: dict, spec: SurveySpec = DEFAULT_SPEC):
+        """The regressor of ``log_label`` on ``features``; one that draws at random always has a seed."""
+        made = self.estimator(featuresCol=FEATURES, labelCol=spec.log_label, predictionCol=LOG_PREDICTION, **params)
+        if made.hasParam("seed") and "seed" not in params:
+            made.set(made.seed, SEED)
+        return made
+
 
 def _grid(fixed: dict, **axes) -> tuple[dict, ...]:
     """The cross product of the axes, the first axis varying slowest."""
@@ -59,17 +71,11 @@ def _grid(fixed: dict, **axes) -> tuple[dict, ...]:
 
 # The four candidates and their grids, in the order they are tuned and compared.
 CANDIDATES: tuple[Candidate, ...] = (
-    Candidate("LinearRegression", _grid({"maxIter": 100}, regParam=[0.001, 0.01, 0.1], elasticNetParam=[0.0, 0.5])),
-    Candidate("DecisionTreeRegressor", _grid({"seed": SEED}, maxDepth=[5, 10, 15], minInstancesPerNode=[1, 10])),
-    Candidate("RandomForestRegressor", _grid({"seed": SEED}, numTrees=[10, 20, 30], maxDepth=[5, 8])),
-    Candidate("GBTRegressor", _grid({"seed": SEED}, maxIter=[10, 20, 30], maxDepth=[3, 5])),
+    Candidate(LinearRegression, _grid({"maxIter": 100}, regParam=[0.001, 0.01, 0.1], elasticNetParam=[0.0, 0.5])),
+    Candidate(DecisionTreeRegressor, _grid({"seed": SEED}, maxDepth=[5, 10, 15], minInstancesPerNode=[1, 10])),
+    Candidate(RandomForestRegressor, _grid({"seed": SEED}, numTrees=[10, 20, 30], maxDepth=[5, 8])),
+    Candidate(GBTRegressor, _grid({"seed": SEED}, maxIter=[10, 20, 30], maxDepth=[3, 5])),
 )
-_FAMILIES = {
-    "LinearRegression": LinearRegression,
-    "DecisionTreeRegressor": DecisionTreeRegressor,
-    "RandomForestRegressor": RandomForestRegressor,
-    "GBTRegressor": GBTRegressor,
-}
 
 
 def candidate(name: str) -> Candidate:
@@ -79,24 +85,17 @@ def candidate(name: str) -> Candidate:
     raise ValueError(f"unknown model {name!r}; expected one of {[c.name for c in CANDIDATES]}")
 
 
-def make_regressor(name: str, params: dict, spec: SurveySpec = DEFAULT_SPEC):
-    """A Spark ML regressor of ``log_label`` on ``features`` with the given parameters."""
-    if name not in _FAMILIES:
-        raise ValueError(f"unknown model {name!r}; expected one of {sorted(_FAMILIES)}")
-    return _FAMILIES[name](featuresCol=FEATURES, labelCol=spec.log_label, predictionCol=LOG_PREDICTION, **params)
-
-
 def original_scale(log_prediction: Column | str) -> Column:
     """Dollars from a log1p prediction: ``exp(p) - 1``; null, NaN or negative give 0.0."""
     return invert_log1p(log_prediction)
 
 
-def fit_pipeline(rows: DataFrame, name: str, params: dict, spec: SurveySpec = DEFAULT_SPEC) -> PipelineModel:
+def fit_pipeline(rows: DataFrame, cand: Candidate, params: dict, spec: SurveySpec = DEFAULT_SPEC) -> PipelineModel:
     """Encoders and regressor fitted on ``rows`` only, as one flat PipelineModel of built-in stages."""
     encoder = SurveyFeatureEncoder(spec).fit(rows)
     encoded = encoder.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = make_regressor(name, params, spec).fit(encoded)
+        model = cand.regressor(params, spec).fit(encoded)
     finally:
         encoded.unpersist()
     return PipelineModel(stages=[*encoder.stages, model])
@@ -138,13 +137,14 @@ def metrics_row(df: DataFrame, label: str, prediction: str) -> dict:
 
 
 def cross_validate(train: DataFrame, cand: Candidate, fold_col: str = "fold", k: int = FOLDS,
-                   spec: SurveySpec = DEFAULT_SPEC, parallelism: int = PARALLELISM) -> list[tuple[dict, float]]:
-    """Average held-out log-label RMSE of every grid point over the k folds.
+                   spec: SurveySpec = DEFAULT_SPEC, parallelism: int = PARALLELISM,
+                   metric: str = "rmse") -> list[tuple[dict, float]]:
+    """Average held-out metric (RMSE of the log label unless another is named) of every grid point over the k folds.
 
     For each fold the encoders are fitted on the other folds only; the grid
     points are then fitted on the same encoded rows, concurrently.
     """
-    evaluator = RegressionEvaluator(labelCol=spec.log_label, predictionCol=LOG_PREDICTION, metricName="rmse")
+    evaluator = RegressionEvaluator(labelCol=spec.log_label, predictionCol=LOG_PREDICTION, metricName=metric)
     totals = [0.0] * len(cand.grid)
     for f in range(k):
         fit_rows = train.where(F.col(fold_col) != f)
@@ -154,7 +154,7 @@ def cross_validate(train: DataFrame, cand: Candidate, fold_col: str = "fold", k:
         held_enc = encoder.transform(held_out).persist(StorageLevel.MEMORY_AND_DISK)
 
         def one(i: int) -> tuple[int, float]:
-            model = make_regressor(cand.name, cand.grid[i], spec).fit(fit_enc)
+            model = cand.regressor(cand.grid[i], spec).fit(fit_enc)
             return i, evaluator.evaluate(model.transform(held_enc))
 
         try:
@@ -167,26 +167,23 @@ def cross_validate(train: DataFrame, cand: Candidate, fold_col: str = "fold", k:
     return [(params, total / k) for params, total in zip(cand.grid, totals)]
 
 
-def best_of(results: list[tuple[dict, float]]) -> int:
-    """Index of the smallest average RMSE; the earliest grid point wins ties."""
-    best = 0
-    for i, (_, rmse) in enumerate(results):
-        if rmse < results[best][1]:
-            best = i
-    return best
+def best_of(results: list[tuple[dict, float]], metric: str = "rmse") -> int:
+    """Index of the best average metric; the earliest grid point wins ties."""
+    sign = -1 if RegressionEvaluator(metricName=metric).isLargerBetter() else 1
+    return min(range(len(results)), key=lambda i: sign * results[i][1])
 
 
 def tune(train: DataFrame, validation: DataFrame, cand: Candidate, spec: SurveySpec = DEFAULT_SPEC,
-         fold_col: str = "fold", k: int = FOLDS) -> dict:
+         fold_col: str = "fold", k: int = FOLDS, metric: str = "rmse") -> dict:
     """Cross-validate on train, refit the best point on all train rows, score validation in dollars.
 
     Returns the leaderboard entry (with ``grid`` results and the fitted model).
     """
     start = time.perf_counter()
-    results = cross_validate(train, cand, fold_col, k, spec)
-    best = best_of(results)
+    results = cross_validate(train, cand, fold_col, k, spec, metric=metric)
+    best = best_of(results, metric)
     params = cand.grid[best]
-    model = fit_pipeline(train, cand.name, params, spec)
+    model = fit_pipeline(train, cand, params, spec)
     scored = score(model, validation, [spec.label])
     m = metrics_row(scored, spec.label, PREDICTION)
     return {

@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paycast.functions.codec import encode_keyed
+from paycast.functions.codec import json_body, log_records
 from paycast.operators import messages as M
+from paycast.operators.splitting import limit_rows
 from paycast.plans.survey import SPEC, survey
 from paycast.sources.csv import read_csv_export, write_csv_export
 from paycast.sources.logs import LogLocation, log_as_text, read_log, write_log
@@ -24,24 +25,23 @@ def log_at(data_dir: str, name: str) -> LogLocation:
 
 
 def publish_events(raw: DataFrame, where: LogLocation, out_dir: str,
-                   topic: str = EVENT_TOPIC) -> tuple[DataFrame, int]:
-    """Publish every raw survey row as an event keyed by its event id.
+                   topic: str = EVENT_TOPIC, limit: int | None = None) -> tuple[DataFrame, int]:
+    """Publish the raw survey rows, or the first ``limit`` by id, as events keyed by their event ids.
 
     The events are built once with one publish time, stored, and the stored
     rows are written to the log, so the log and the returned rows agree.
     Returns the stored rows and the number of events published.
     """
     now = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    events = M.build_events(raw, SPEC, clock=F.lit(now))
+    events = M.build_events(raw if limit is None else limit_rows(raw, limit, [SPEC.key]), SPEC, clock=F.lit(now))
     published = events.select(
         SPEC.key,
         F.col("event_id").alias("key"),
-        M.event_value(events, SPEC).alias("value"),
+        json_body(*M.event_fields(SPEC)).alias("value"),
         "event_id", "event_time", *SPEC.raw_features, SPEC.target)
     published.write.mode("overwrite").parquet(f"{out_dir}/events")
     stored = raw.sparkSession.read.parquet(f"{out_dir}/events")
-    write_log(stored.select(F.col("key").cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-                            F.lit(topic).alias("topic"), F.current_timestamp().alias("timestamp")), where)
+    write_log(log_records(stored, M.event_fields(SPEC), topic, "event_id"), where)
     return stored, stored.count()
 
 
@@ -54,7 +54,8 @@ def publish_survey_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def json_encode_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survey rows as log records keyed by ResponseId, every column in the JSON value."""
-    return encode_keyed(survey(spark, data_dir), SPEC.key)
+    rows = survey(spark, data_dir)
+    return rows.select(F.col(SPEC.key).cast("string").alias("key"), json_body(*rows.columns).alias("value"))
 
 
 def log_batch_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +80,8 @@ def decode_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    kept = M.labelled_events(decode_events(spark, data_dir), SPEC)
+    """Events with an id and a target; their number is reported as the observed metric ``labelled_events``."""
+    kept = M.labelled_events(decode_events(spark, data_dir), SPEC).observe("labelled_events", F.count(F.lit(1)).alias("events"))
     return kept.select("partition", "offset", "event_id", SPEC.target)
 
 

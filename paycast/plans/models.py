@@ -22,7 +22,8 @@ from paycast.plans.messages import decode_events, log_at, tuning_results
 from paycast.plans.survey import SPEC, SURVEY, survey
 from paycast.sources import models as store
 from paycast.sources.logs import LogLocation, read_log_stream
-from paycast.sources.reports import write_csv_parts, write_single_csv
+from paycast.sources.csv import read_csv_export
+from paycast.sources.reports import write_single_csv
 from paycast.sources.tables import table_path
 from paycast.spec import PREDICTION_SCHEMA
 from paycast.streaming import requests as R
@@ -58,7 +59,7 @@ def final_fit(prepared: DataFrame, name: str, params: dict) -> tuple[PipelineMod
     """Refit on train plus validation, score test once on the original scale."""
     train, validation, test = parts(prepared)
     fit_rows = train.unionByName(validation)
-    model = RG.fit_pipeline(fit_rows, name, params, SPEC)
+    model = RG.fit_pipeline(fit_rows, RG.candidate(name), params, SPEC)
     m = RG.metrics_row(RG.score(model, test, [SPEC.label]), SPEC.label, RG.PREDICTION)
     metrics = {"model_name": name, "fit_rows": fit_rows.count(), "test_rows": int(m["rows"]),
                "test_rmse": m["rmse"], "test_mae": m["mae"], "test_r2": m["r2"]}
@@ -143,7 +144,7 @@ def candidate_grid(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     cand = RG.candidate(name)
     results = RG.cross_validate(train, cand)
     best = RG.best_of(results)
-    RG.fit_pipeline(train, name, cand.grid[best], SPEC)
+    RG.fit_pipeline(train, cand, cand.grid[best], SPEC)
     rows = [(name, cand.params_json(p), float(r), i == best) for i, (p, r) in enumerate(results)]
     return spark.createDataFrame(rows, "model_name string, params string, avg_rmse double, is_best boolean")
 
@@ -203,16 +204,11 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every leaderboard row formatted for the report, written as CSV parts and returned.
-
-    The table holds the leaderboards of every tuning run, so it is written one
-    part per task instead of through a single writer.
-    """
+    """Every leaderboard row formatted for the report, written as one CSV file that replaces the last, and returned."""
     rows = reports.comparison_rows(tuning_results(spark, data_dir))
-    out = fresh_dir(spark, "model_comparison_report")
-    write_csv_parts(rows, out)
-    return spark.read.schema(rows.schema).option("header", True).option("ignoreLeadingWhiteSpace", False) \
-        .option("ignoreTrailingWhiteSpace", False).csv(out)
+    out = job_dir(spark, "model_comparison_report", input_fingerprint(data_dir))
+    write_single_csv(rows, out)
+    return read_csv_export(spark, out, rows.schema)
 
 
 def ridge_years_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -251,15 +247,20 @@ def model_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of the model before and after a save (overwriting) and reload."""
-    model, _ = stored_model(spark, data_dir)
+    """Predictions of a model just fitted, before its first save, and after a save (overwriting) and reload.
+
+    The model is the selected one, refitted with its chosen parameters; each row
+    is scored with both in one pass.
+    """
+    card = stored_model(spark, data_dir)[1]
+    clean = _clean(spark, data_dir).checkpoint()
+    model = RG.fit_pipeline(clean, RG.candidate(card["selected_model"]), json.loads(card["best_parameters"]), SPEC)
     path = fresh_dir(spark, "model_save_load")
     store.save_pipeline(model, path)
     reloaded = store.load_pipeline(path)
-    clean = _clean(spark, data_dir)
-    before = RG.score(model, clean, [KEY]).select(KEY, F.col(RG.PREDICTION).alias("prediction_before"))
-    after = RG.score(reloaded, clean, [KEY]).select(KEY, F.col(RG.PREDICTION).alias("prediction_after"))
-    return before.join(after, KEY)
+    before = RG.score(model, clean, clean.columns).withColumnRenamed(RG.PREDICTION, "prediction_before").drop(RG.LOG_PREDICTION)
+    return RG.score(reloaded, before, [KEY, "prediction_before"]).select(
+        KEY, "prediction_before", F.col(RG.PREDICTION).alias("prediction_after"))
 
 
 def backtest(events: DataFrame, model: PipelineModel) -> DataFrame:
@@ -297,6 +298,10 @@ def stream_scoring_job(spark: SparkSession, data_dir: str, available_now: bool =
     preds_to, dead_to = LogLocation(f"{out}/predictions"), LogLocation(f"{out}/dead_letters")
     queries = start_scoring(read_log_stream(spark, source, "earliest"), read_log_stream(spark, source, "earliest"),
                             model, info, preds_to, dead_to, f"{out}/checkpoints", available_now, SPEC)
+    # Waiting on each in turn for a short while raises the failure of either query.
+    while any(q.isActive for q in queries):
+        for q in queries:
+            q.awaitTermination(1)
     for q in queries:
         q.awaitTermination()
     published = spark.read.parquet(preds_to.path_or_topic)

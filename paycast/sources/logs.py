@@ -69,13 +69,18 @@ def log_as_text(records: DataFrame) -> DataFrame:
 
 
 def write_log(records: DataFrame, where: LogLocation, mode: str = "append") -> None:
-    """Write ``(key, value)`` records to a topic (acks=all, retries) or a record folder."""
+    """Write ``(key, value)`` records to a topic (acks=all, retries) or a record folder.
+
+    A folder's records get what a broker would add: one partition, and offsets
+    that rise from record to record, with gaps.
+    """
     if where.is_kafka:
         (records.select("key", "value").write.format("kafka")
          .option("topic", where.path_or_topic)
          .option("kafka.acks", "all").option("kafka.retries", "5")
          .options(**where.options).save())
         return
+    records = records.withColumns({"partition": F.lit(0), "offset": F.monotonically_increasing_id()})
     records.write.mode(mode).format(where.format).options(**where.options).save(where.path_or_topic)
 
 
@@ -88,8 +93,3 @@ def write_log_stream(records: DataFrame, where: LogLocation, checkpoint: str, qu
     if where.is_kafka:
         return writer.format("kafka").option("topic", where.path_or_topic).options(**where.options).start()
     return writer.format(where.format).options(**where.options).start(where.path_or_topic)
-
-
-def timestamped(records: DataFrame) -> DataFrame:
-    """Sink-side records carry the time they were written, as a log broker stamps them."""
-    return records.withColumn("timestamp", F.current_timestamp())

@@ -13,20 +13,7 @@ def write_single_csv(df: DataFrame, path: str) -> None:
     work spread out).  Spaces are kept as they are.
     """
     (df.repartition(1).write.mode("overwrite")
-     .option("header", True)
-     .option("ignoreLeadingWhiteSpace", False)
-     .option("ignoreTrailingWhiteSpace", False)
-     .csv(path))
-
-
-def write_csv_parts(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with headered CSV parts, one per task, for tables of any size.
-
-    Each part carries its own header, so ``spark.read.option("header", True)``
-    reads the folder back as one table.  Spaces are kept as they are.
-    """
-    (df.write.mode("overwrite")
-     .option("header", True)
+     .option("header", True).option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(path))

@@ -3,26 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from paycast.functions.codec import log_records
 from paycast.spec import DEAD_LETTER_SCHEMA, PREDICTION_SCHEMA
 
-
-def _json_of(df: DataFrame, names: list[str]):
-    return F.to_json(F.struct(*[F.col(n) for n in names]), {"ignoreNullFields": "false"})
+PREDICTION_TOPIC = "comp_predictions"
+DEAD_LETTER_TOPIC = "comp_dead_letters"
 
 
 def prediction_records(predictions: DataFrame) -> DataFrame:
-    """``(key, value, timestamp)`` records: key = request id, value = the prediction as JSON."""
-    return predictions.select(
-        F.col("request_id").cast("binary").alias("key"),
-        _json_of(predictions, PREDICTION_SCHEMA.names).cast("binary").alias("value"),
-        F.current_timestamp().alias("timestamp"))
+    return log_records(predictions, PREDICTION_SCHEMA.names, PREDICTION_TOPIC, "request_id")
 
 
 def dead_letter_records(letters: DataFrame) -> DataFrame:
-    """``(key, value, timestamp)`` records with a null key and the dead letter as JSON."""
-    return letters.select(
-        F.lit(None).cast("binary").alias("key"),
-        _json_of(letters, DEAD_LETTER_SCHEMA.names).cast("binary").alias("value"),
-        F.current_timestamp().alias("timestamp"))
+    return log_records(letters, DEAD_LETTER_SCHEMA.names, DEAD_LETTER_TOPIC)

@@ -8,7 +8,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from paycast.functions.codec import encode_keyed
+from paycast.functions.codec import log_records
 from paycast.operators import messages as M
 from paycast.plans import messages as PM
 from paycast.plans import streams as PS
@@ -86,7 +86,7 @@ def test_json_encode_keyed_round_trips(spark, odd_dir):
     assert sorted(json.dumps(d, sort_keys=True) for d in decoded) == sorted(json.dumps(d, sort_keys=True) for d in want)
     assert all(r.key == str(json.loads(r.value)["ResponseId"]) for r in got)
     assert list(decoded[0]) == raw.columns
-    unkeyed = encode_keyed(raw.limit(3), None).collect()
+    unkeyed = log_records(raw.limit(3), raw.columns, "rows").collect()
     assert all(r.key is None for r in unkeyed)
 
 
@@ -132,3 +132,13 @@ def test_align_serving_features_normalises_markers(spark, sf_dir):
     aligned = PS.align_serving_features(spark, sf_dir)
     for c in ("Age", "Country", "DevType"):
         assert aligned.where(F.trim(F.col(c)).isin("", "NA") | F.col(c).isNull()).count() == 0
+
+
+def test_csv_columns_are_found_by_name(spark, tmp_path):
+    from pyspark.sql.types import StructType
+
+    from paycast.sources.csv import read_csv_export
+
+    (tmp_path / "survey.csv").write_text("Country,Other,Age\nFrance,x,30\n")
+    got = read_csv_export(spark, str(tmp_path / "survey.csv"), StructType.fromDDL("Age int, Country string"))
+    assert [tuple(r) for r in got.collect()] == [(30, "France")]

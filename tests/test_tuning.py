@@ -102,3 +102,17 @@ def test_cardinality_approx_within_five_percent(spark, sf_dir):
     for r in PS.cardinality_approx(spark, sf_dir).collect():
         want = exact[r.column_name] - nulls[r.column_name]
         assert abs(r.approx_distinct - want) <= 0.05 * want
+
+
+def test_a_callers_own_estimator_grid_and_metric(spark, small_dir):
+    from pyspark.ml.regression import LinearRegression
+
+    from paycast.operators import regression
+    from paycast.plans import models
+
+    train, validation, _ = models.parts(models._prepared(spark, small_dir, "own_model"))
+    entry = regression.tune(train, validation, regression.Candidate(LinearRegression), metric="r2")
+    assert (entry["model_name"], entry["best_params"]) == ("LinearRegression", "{}")
+    assert regression.best_of([({}, 0.1), ({}, 0.4), ({}, 0.4)], "r2") == 1
+    trees = regression.candidate("RandomForestRegressor").regressor({"numTrees": 3})
+    assert trees.getSeed() == regression.SEED
