@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycast.functions import columns as C
 from paycast.operators import cleaning, profiling, splitting
-from paycast.operators.quantiles import discrete_quantiles, grouped_lower_median
+from paycast.operators.quantiles import STAT_FRACTIONS, STAT_NAMES, discrete_quantiles, grouped_lower_median, values_at
 from paycast.sources.reports import write_single_csv, write_json_rows
 from paycast.sources.tables import read_table
 from paycast.spec import DEFAULT_SPEC
@@ -113,6 +115,27 @@ def pay_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped_lower_median(clean_rows(spark, data_dir), "Country", SPEC.label)
 
 
+def experience_band(years):
+    """The band of years of professional coding that pay is compared in."""
+    return (F.when(years < 5, "under 5").when(years < 10, "5 to 9").when(years < 20, "10 to 19")
+            .when(years.isNotNull(), "20 or more").otherwise("Unknown"))
+
+
+def grouped_pay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact pay quantiles per country, per experience band and per both, for pay-gap reports.
+
+    A column that a row isn't grouped by holds empty text, which no clean row has.
+    """
+    rows = clean_rows(spark, data_dir).select("Country", experience_band(F.col(SPEC.numeric)).alias("band"), SPEC.label)
+    levels = F.array(*(F.struct(c.alias("Country"), b.alias("experience_band")) for c, b in (
+        (F.col("Country"), F.lit("")), (F.lit(""), F.col("band")), (F.col("Country"), F.col("band")))))
+    rows = rows.select(SPEC.label, F.inline(levels))
+    groups = ["Country", "experience_band"]
+    found = values_at(rows, groups, SPEC.label, dict(zip(STAT_NAMES, STAT_FRACTIONS, strict=True)) | {"max_label": Fraction(1)})
+    stats = [F.max(F.when(F.col("stat") == s, F.col("value"))).alias(s) for s in (*STAT_NAMES, "max_label")]
+    return found.groupBy(*groups).agg(F.first("_n").alias("respondents"), *stats)
+
+
 def label_outlier_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     return discrete_quantiles(cleaning.positive_labels(survey(spark, data_dir), SPEC), SPEC.label)
 

@@ -45,3 +45,25 @@ def test_discrete_quantiles_match_positions(spark):
 def test_discrete_quantiles_of_nothing_are_null(spark):
     df = spark.createDataFrame([(None,)], "x double")
     assert all(r.value is None for r in discrete_quantiles(df, "x").collect())
+
+
+def test_pay_quantiles_of_countries_and_bands(spark, small_dir):
+    from paycast.plans import survey
+
+    pay = {}
+    for r in survey.clean_rows(spark, small_dir).collect():
+        years = r.YearsCodeProNumeric
+        band = ("Unknown" if years is None else "under 5" if years < 5 else "5 to 9" if years < 10
+                else "10 to 19" if years < 20 else "20 or more")
+        for key in ((r.Country, ""), ("", band), (r.Country, band)):
+            pay.setdefault(key, []).append(r[survey.SPEC.label])
+    got = {(r.Country, r.experience_band): tuple(r)[2:] for r in survey.grouped_pay_quantiles(spark, small_dir).collect()}
+    assert got == {k: (len(xs), *(sorted(xs)[max(1, math.ceil(f * len(xs))) - 1] for f in STAT_FRACTIONS), max(xs))
+                   for k, xs in pay.items()}
+
+
+def test_large_numbers_keep_their_digits(spark):
+    from paycast.functions.columns import fixed_decimal_text
+
+    rows = spark.createDataFrame([(500000000000.3,), (0.9999999,)], "x double")
+    assert [r[0] for r in rows.select(fixed_decimal_text("x", 6)).collect()] == ["500000000000.299988", "1.000000"]
