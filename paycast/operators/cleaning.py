@@ -21,12 +21,6 @@ from paycast.spec import DEFAULT_SPEC, SurveySpec
 FUNNEL_STEPS = ("projected", "deduplicated", "label_parsed", "positive", "in_range", "filled", "final")
 
 
-def project_modelling(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC, keep_key: bool = True) -> DataFrame:
-    """Keep the key (optionally), the 12 features and the target."""
-    cols = ([spec.key] if keep_key else []) + spec.modelling_columns
-    return raw.select(*cols)
-
-
 def nullify_missing(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC, keep_key: bool = True) -> DataFrame:
     """Project to the modelling columns and set missing answers to null, leaving other text as is."""
     cols = [F.col(spec.key)] if keep_key else []

@@ -43,12 +43,6 @@ def split_dataset(df: DataFrame, seed: int = 42, spec: SurveySpec = DEFAULT_SPEC
     return df.withColumn("split", split_column(F.col(key or spec.key), seed))
 
 
-def split_parts(df: DataFrame, seed: int = 42, spec: SurveySpec = DEFAULT_SPEC) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Train, validation and test frames of one tagged table."""
-    tagged = split_dataset(df, seed, spec)
-    return tuple(tagged.where(F.col("split") == n).drop("split") for n in SPLIT_NAMES)
-
-
 def kfold_assign(df: DataFrame, k: int = 3, seed: int = 42, spec: SurveySpec = DEFAULT_SPEC,
                  key: str | None = None) -> DataFrame:
     """Add a ``fold`` column in 0..k-1."""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
@@ -50,11 +51,16 @@ def parts(prepared: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
 
 
 def model_home(spark: SparkSession, data_dir: str) -> str:
-    return job_dir(spark, "models", input_fingerprint(table_path(data_dir, SURVEY)))
+    return job_dir(spark, "models", input_fingerprint(spark, table_path(data_dir, SURVEY)))
 
 
 # ---------------------------------------------------------------- training run
 
+def finished_runs(spark: SparkSession, data_dir: str) -> str:
+    """Where the finished training runs on this input are listed."""
+    return f"{model_home(spark, data_dir)}/finished"
+
+
 def final_fit(prepared: DataFrame, name: str, params: dict) -> tuple[PipelineModel, dict]:
     """Refit on train plus validation, score test once on the original scale."""
     train, validation, test = parts(prepared)
@@ -66,13 +72,14 @@ def final_fit(prepared: DataFrame, name: str, params: dict) -> tuple[PipelineMod
     return model, metrics
 
 
-def run_training(spark: SparkSession, data_dir: str, home: str | None = None) -> str:
+def run_training(spark: SparkSession, data_dir: str) -> str:
     """Clean, split, tune the four candidates, compare with the mean baseline, select, refit, store.
 
-    Writes, in order: the model, the card, the test metrics, the comparison
-    report and the leaderboard.  Returns the model folder.
+    Writes the model, the card, the test metrics, the comparison report and the
+    leaderboard to a new folder and returns it.  Only then is the run entered
+    in the list of finished runs, so one that breaks off leaves the last in use.
     """
-    home = home or model_home(spark, data_dir)
+    home = f"{model_home(spark, data_dir)}/{uuid.uuid4().hex}"
     work = fresh_dir(spark, "training_run")
     prepared = prepare(survey(spark, data_dir), work)
     train, validation, _ = parts(prepared)
@@ -105,6 +112,8 @@ def run_training(spark: SparkSession, data_dir: str, home: str | None = None) ->
              e["model_name"] == chosen["model_name"]) for e in entries]
     rows.append((RG.BASELINE_NAME, "{}", baseline["rmse"], baseline["mae"], baseline["r2"], False))
     spark.createDataFrame(rows, LEADERBOARD_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{home}/leaderboard")
+    spark.createDataFrame([(home, trained_at)], "folder string, trained_at string").write.mode("append").parquet(
+        finished_runs(spark, data_dir))
     return home
 
 
@@ -113,11 +122,11 @@ LEADERBOARD_SCHEMA = ("model_name string, best_params string, validation_rmse do
 
 
 def trained_home(spark: SparkSession, data_dir: str) -> str:
-    """The model folder of a finished training run on this input, training first if there is none."""
-    home = model_home(spark, data_dir)
-    if not store.exists(spark, f"{home}/leaderboard/_SUCCESS"):
-        run_training(spark, data_dir, home)
-    return home
+    """The model folder of the last finished training run on this input, training first if there is none."""
+    finished = finished_runs(spark, data_dir)
+    if not store.exists(spark, f"{finished}/_SUCCESS"):
+        return run_training(spark, data_dir)
+    return spark.read.parquet(finished).orderBy(F.desc("trained_at")).first()["folder"]
 
 
 def training_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +215,7 @@ def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_comparison_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every leaderboard row formatted for the report, written as one CSV file that replaces the last, and returned."""
     rows = reports.comparison_rows(tuning_results(spark, data_dir))
-    out = job_dir(spark, "model_comparison_report", input_fingerprint(data_dir))
+    out = job_dir(spark, "model_comparison_report", input_fingerprint(spark, table_path(data_dir, "tuning_results")))
     write_single_csv(rows, out)
     return read_csv_export(spark, out, rows.schema)
 

@@ -8,7 +8,6 @@ Everything goes under the shared folder that the cluster names in
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 import uuid
 
@@ -38,19 +37,13 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return job_dir(spark, *parts, uuid.uuid4().hex)
 
 
-def input_fingerprint(*paths: str) -> str:
-    """Short digest of input locations plus, where visible, their sizes and change times.
+def input_fingerprint(spark: SparkSession, path: str) -> str:
+    """Short digest of an input's location, size, number of files and time of change, in any store Spark reads.
 
     Used to key stored models by the data they were trained on.
     """
-    digest = hashlib.sha256()
-    for path in paths:
-        digest.update(path.encode())
-        local = path[len("file:"):] if path.startswith("file:") else path
-        if os.path.exists(local):
-            for base, _, files in sorted(os.walk(local)) if os.path.isdir(local) else [("", [], [local])]:
-                for name in sorted(files):
-                    full = os.path.join(base, name) if base else name
-                    st = os.stat(full)
-                    digest.update(f"{full}:{st.st_size}:{st.st_mtime_ns}".encode())
-    return digest.hexdigest()[:16]
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    held = store.getContentSummary(place)
+    seen = [path, held.getLength(), held.getFileCount(), store.getFileStatus(place).getModificationTime()]
+    return hashlib.sha256(repr(seen).encode()).hexdigest()[:16]

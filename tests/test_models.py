@@ -169,3 +169,13 @@ def test_unknown_model_name_is_an_error(spark, small_dir):
 def test_train_final_model_laws(spark, small_dir, home):
     m = PMOD.train_final_model(spark, small_dir).collect()[0]
     assert 0 <= m.test_mae <= m.test_rmse and m.test_r2 <= 1 and m.fit_rows > m.test_rows > 0
+
+
+def test_a_run_that_breaks_off_leaves_the_last_model(spark, small_dir, home, monkeypatch):
+    def broken(*_):
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(PMOD.RG, "tune", broken)
+    with pytest.raises(RuntimeError):
+        PMOD.run_training(spark, small_dir)
+    assert PMOD.trained_home(spark, small_dir) == home
