@@ -12,7 +12,7 @@ combines map-side, so a hot answer combination never lands whole on one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paycast.functions import columns as C
@@ -81,14 +81,11 @@ def dedup_groups(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
             .agg(F.min(spec.key).alias(spec.key), F.count(F.lit(1)).alias("raw_rows")))
 
 
-def clean_from_groups(groups: DataFrame, spec: SurveySpec = DEFAULT_SPEC, keep_key: bool = True,
-                      low: float | None = None, high: float | None = None) -> DataFrame:
-    """The clean table from deduplicated groups (see :func:`clean_survey`)."""
-    labelled = filter_positive(parse_label(groups, spec), spec)
-    ranged = filter_plausible_range(with_experience(labelled, spec), spec, low, high)
-    logged = ranged.withColumn(spec.log_label, C.log1p_target(F.col(spec.label)))
-    filled = fill_unknown(logged, spec)
-    return filled.select(*([spec.key] if keep_key else []), *spec.clean_columns)
+def labelled_rows(groups: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
+    """Deduplicated groups with a positive label in the clean table's columns, before its range filter."""
+    labelled = with_experience(filter_positive(parse_label(groups, spec), spec), spec)
+    logged = labelled.withColumn(spec.log_label, C.log1p_target(F.col(spec.label)))
+    return fill_unknown(logged, spec).select(spec.key, *spec.clean_columns)
 
 
 def clean_survey(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC, keep_key: bool = True,
@@ -99,40 +96,31 @@ def clean_survey(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC, keep_key: bool
     it came from, as its first column.  Catalyst pushes the label filters below
     the deduplicating aggregate, so only labelled rows are shuffled.
     """
-    return clean_from_groups(dedup_rows(nullify_missing(raw, spec), spec), spec, keep_key, low, high)
-
-
-def positive_labels_from_groups(groups: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
-    return filter_positive(parse_label(groups, spec), spec).select(spec.key, spec.label)
+    rows = labelled_rows(dedup_rows(nullify_missing(raw, spec), spec), spec)
+    return filter_plausible_range(rows, spec, low, high).select(*([spec.key] if keep_key else []), *spec.clean_columns)
 
 
 def positive_labels(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     """Labels of deduplicated rows that parse and are positive: the input of the outlier diagnostics."""
-    return positive_labels_from_groups(dedup_rows(nullify_missing(raw, spec), spec), spec)
+    return labelled_rows(dedup_rows(nullify_missing(raw, spec), spec), spec).select(spec.key, spec.label)
 
 
-def funnel_from_groups(groups: DataFrame, spec: SurveySpec = DEFAULT_SPEC,
-                       low: float | None = None, high: float | None = None) -> DataFrame:
-    """The cleaning funnel from deduplicated groups carrying ``raw_rows``: one tiny global aggregate."""
+def funnel_counts(spec: SurveySpec = DEFAULT_SPEC, low: float | None = None, high: float | None = None) -> list[Column]:
+    """Aggregates over deduplicated groups carrying ``raw_rows``: the rows that each cleaning step leaves."""
     low = spec.min_label if low is None else low
     high = spec.max_label if high is None else high
     label = C.parse_amount(F.col(spec.target))
-    flags = groups.select(
-        "raw_rows",
-        label.isNotNull().alias("parsed"),
-        (label > 0).alias("positive"),
-        label.between(F.lit(float(low)), F.lit(float(high))).alias("in_range"),
-    )
-    parsed = F.col("parsed")
-    positive = parsed & F.col("positive")
-    ranged = positive & F.col("in_range")
-    totals = flags.agg(
+    return [
         F.coalesce(F.sum("raw_rows"), F.lit(0)).cast("long").alias("projected"),
         F.count(F.lit(1)).alias("deduplicated"),
-        F.count_if(parsed).alias("label_parsed"),
-        F.count_if(positive).alias("positive"),
-        F.count_if(ranged).alias("in_range"),
-    )
+        F.count(label).alias("label_parsed"),
+        F.count(F.when(label > 0, 1)).alias("positive"),
+        F.count(F.when((label > 0) & label.between(F.lit(float(low)), F.lit(float(high))), 1)).alias("in_range"),
+    ]
+
+
+def funnel_steps(totals: DataFrame) -> DataFrame:
+    """One row of :func:`funnel_counts` as one row for each step, in order."""
     steps = F.array(*[
         F.struct(F.lit(i + 1).alias("step_order"), F.lit(name).alias("step"),
                  F.col(name if name not in ("filled", "final") else "in_range").cast("long").alias("row_count"))
@@ -150,4 +138,4 @@ def cleaning_funnel(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC,
     """
     groups = nullify_missing(raw, spec, keep_key=False).groupBy(*spec.modelling_columns) \
         .agg(F.count(F.lit(1)).alias("raw_rows"))
-    return funnel_from_groups(groups, spec, low, high)
+    return funnel_steps(groups.agg(*funnel_counts(spec, low, high)))

@@ -22,12 +22,11 @@ from fractions import Fraction
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import (CountVectorizerModel, OneHotEncoder, RegexTokenizer, SQLTransformer,
                                 StringIndexerModel, VectorAssembler)
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paycast.operators.profiling import rank_tokens
-from paycast.operators.quantiles import discrete_quantiles
+from paycast.operators.quantiles import discrete_quantiles, numbered
 from paycast.spec import DEFAULT_SPEC, SurveySpec
 
 
@@ -60,8 +59,8 @@ def category_counts(df: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame
                       for c in spec.categorical])
     counts = (df.select(F.inline(cells)).where(F.col("value").isNotNull())
               .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count")))
-    w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
-    return counts.withColumn("category_index", (F.row_number().over(w) - 1).cast("int"))
+    placed = numbered(counts, ["column_name"], [-F.col("count"), F.col("value")], "category_index")
+    return placed.withColumn("category_index", (F.col("category_index") - 1).cast("int"))
 
 
 def token_occurrences(df: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
@@ -140,31 +139,41 @@ class SurveyFeatureEncoder(Estimator):
         return build_encoder_model(spec, labels, median, vocab, df)
 
 
+def stored_slots(vector: Column | str) -> tuple[Column, Column]:
+    """A vector's size, and its non-zero slots as an ascending array of ``(slot, value)``.
+
+    Sparse vectors are read by their stored indices, so their zeros are never written out.
+    """
+    v = F.unwrap_udt(vector)
+    slots = F.coalesce(v["indices"], F.sequence(F.lit(0), F.size(v["values"]) - 1))
+    pairs = F.zip_with(slots, v["values"], lambda slot, value: F.struct(slot.alias("slot"), value.alias("value")))
+    return F.coalesce(v["size"], F.size(v["values"])), F.filter(pairs, lambda pair: pair["value"] != 0.0)
+
+
 def vector_slots(df: DataFrame, vector: str, keys: list[str]) -> DataFrame:
     """A vector column as ``(keys..., slot, value, vector_size)`` rows for its non-zero slots."""
-    arr = vector_to_array(F.col(vector))
-    return (df.select(*keys, arr.alias("__a"))
-            .select(*keys, F.size("__a").cast("int").alias("vector_size"), F.posexplode("__a").alias("slot", "value"))
-            .where(F.col("value") != 0.0)
-            .select(*keys, F.col("slot").cast("int"), "value", "vector_size"))
+    size, pairs = stored_slots(vector)
+    return df.select(*keys, size.alias("vector_size"), F.inline(pairs)).select(*keys, "slot", "value", "vector_size")
+
+
+def column_slots(encoded: DataFrame, columns: list[str], vector_of, key: str) -> DataFrame:
+    """Per row and column: the size of the column's vector and its non-zero slots, ascending."""
+    cells = []
+    for c in columns:
+        size, pairs = stored_slots(vector_of(c))
+        cells.append(F.struct(F.lit(c).alias("column_name"), size.alias("vector_size"), pairs["slot"].alias("hot_slots")))
+    return encoded.select(key, F.inline(F.array(*cells)))
 
 
 def onehot_slots(encoded: DataFrame, spec: SurveySpec, key: str) -> DataFrame:
     """Per row and categorical column: the one-hot vector size and its hot slot."""
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), vector_to_array(F.col(onehot_col(c))).alias("a"))
-                      for c in spec.categorical])
-    return encoded.select(key, F.inline(cells)).select(
-        key, "column_name", F.size("a").cast("int").alias("vector_size"),
-        (F.array_position("a", F.lit(1.0)) - 1).cast("int").alias("hot_slot"))
+    return column_slots(encoded, list(spec.categorical), onehot_col, key).select(
+        key, "column_name", "vector_size", F.get("hot_slots", F.lit(0)).alias("hot_slot"))
 
 
 def multihot_slots(encoded: DataFrame, spec: SurveySpec, key: str) -> DataFrame:
     """Per row and list column: the multi-hot vector size and its hot slots, ascending."""
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), vector_to_array(F.col(multihot_col(c))).alias("a"))
-                      for c in spec.list_columns])
-    hot = F.filter(F.transform("a", lambda x, i: F.when(x != 0.0, i)), lambda x: x.isNotNull())
-    return encoded.select(key, F.inline(cells)).select(
-        key, "column_name", F.size("a").cast("int").alias("vector_size"), hot.cast("array<int>").alias("hot_slots"))
+    return column_slots(encoded, spec.list_columns, multihot_col, key)
 
 
 def token_arrays(encoded: DataFrame, spec: SurveySpec, key: str) -> DataFrame:

@@ -53,6 +53,26 @@ def values_at(df: DataFrame, groups: list[str], value: str, fractions: dict[str,
             .select(*groups, "_n", "stat", F.col("_v").alias("value")))
 
 
+def numbered(df: DataFrame, groups: list[str], order: list[Column], name: str) -> DataFrame:
+    """Add each row's 1-based place ``name`` among its group's rows in the given order.
+
+    Rows are sorted over range partitions and counted inside each; a partition's
+    first place follows from the totals of those before it, so no task takes a
+    whole group.  The order must not leave ties if reruns are to agree.
+    """
+    checkpoint_root(df.sparkSession)
+    by = [f"_by{i}" for i in range(len(order))]
+    sorted_by = [F.col(b) for b in by]
+    placed = (df.withColumns(dict(zip(by, order, strict=True))).repartitionByRange(*groups, *by)
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
+    keys = [*groups, "_part"]
+    before = F.sum("_in").over(Window.partitionBy(*groups).orderBy("_part")) - F.col("_in")
+    totals = placed.groupBy(*keys).agg(F.count(F.lit(1)).alias("_in")).withColumn("_before", before)
+    at = F.row_number().over(Window.partitionBy(*keys).orderBy(*sorted_by))
+    return (placed.withColumn("_at", at).alias("p").join(totals.alias("t"), _same("p", "t", keys))
+            .select(*(F.col(f"p.`{c}`") for c in df.columns), (F.col("_at") + F.col("_before")).alias(name)))
+
+
 def discrete_quantiles(values: DataFrame, column: str, fractions=STAT_FRACTIONS,
                        names=STAT_NAMES, include_max: bool = True) -> DataFrame:
     """Exact discrete quantiles of ``column`` as ``(stat, value)`` rows; nulls ignored.

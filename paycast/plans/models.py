@@ -13,12 +13,14 @@ import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycast.functions.codec import decode_json
+from paycast.functions.columns import unit_hash
 from paycast.operators import cleaning, regression as RG, reports, splitting
+from paycast.operators.quantiles import numbered
 from paycast.plans.messages import decode_events, log_at, tuning_results
 from paycast.plans.survey import SPEC, SURVEY, survey
 from paycast.sources import models as store
@@ -29,7 +31,7 @@ from paycast.sources.tables import table_path
 from paycast.spec import PREDICTION_SCHEMA
 from paycast.streaming import requests as R
 from paycast.streaming.scoring import ModelInfo, start_scoring
-from paycast.workspace import fresh_dir, input_fingerprint, job_dir
+from paycast.workspace import checkpoint_root, fresh_dir, input_fingerprint, job_dir
 
 KEY = SPEC.key
 SELECTION_METRIC = "validation_rmse"
@@ -192,6 +194,24 @@ def tune_candidate(spark: SparkSession, data_dir: str, name: str = "LinearRegres
         "validation_r2 double, tuning_seconds double")
 
 
+def tune_model(train: DataFrame, cand: RG.Candidate, metric: str, call: str) -> DataFrame:
+    """The average held-out metric of each grid point of any regressor; the best point is refitted on all rows."""
+    results = RG.cross_validate(train, cand, metric=metric)
+    best = RG.best_of(results, metric)
+    RG.fit_pipeline(train, cand, cand.grid[best], SPEC)
+    return train.sparkSession.createDataFrame(
+        [(call, cand.params_json(p), metric, float(v), i == best) for i, (p, v) in enumerate(results)],
+        "call string, params string, metric string, avg_metric double, is_best boolean")
+
+
+def tune_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two regressors outside the standard candidates, each tuned by a grid and metric of its own."""
+    train, _, _ = parts(_prepared(spark, data_dir, "tune_custom_model"))
+    plain = tune_model(train, RG.Candidate(LinearRegression), "rmse", "plain")
+    glm = RG.Candidate(GeneralizedLinearRegression, tuple({"regParam": r} for r in (0.01, 0.1, 1.0)))
+    return plain.unionByName(tune_model(train, glm, "r2", "glm"))
+
+
 def train_final_model(spark: SparkSession, data_dir: str, name: str | None = None,
                       params: dict | None = None) -> DataFrame:
     """Refit a named model (default: the stored winner) on train plus validation and score test."""
@@ -251,6 +271,43 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return RG.error_metrics(scored, SPEC.label, RG.PREDICTION, ["split"])
 
 
+def shuffled_importance(model: PipelineModel, rows: DataFrame, seed: int = 42) -> DataFrame:
+    """The error that a model gains on ``rows`` when the values of one feature are exchanged at random.
+
+    Rows and, for each feature, its values are numbered in two random orders; row
+    n then takes value n, so each value is used once.  All features are scored in
+    one pass over a row for each feature.  Without rows the metrics are null.
+    """
+    features = [*SPEC.text_features, SPEC.numeric]
+    spark = rows.sparkSession
+    checkpoint_root(spark)
+    error = F.pow(F.col(RG.PREDICTION) - F.col(SPEC.label), 2)
+    base = RG.score(model, rows, [KEY, SPEC.label, *features]).withColumn("base_error", error).drop(RG.PREDICTION, RG.LOG_PREDICTION)
+    base = numbered(base.checkpoint(), [], [unit_hash(KEY, f"{seed}"), F.col(KEY)], "at").checkpoint()
+    cells = F.array(*(F.struct(F.lit(f).alias("feature"), F.col(f).cast("string").alias("given")) for f in features))
+    given = numbered(base.select(KEY, F.inline(cells)), ["feature"],
+                     [unit_hash(F.concat_ws(":", "feature", KEY), f"{seed}"), F.col(KEY)], "at").drop(KEY)
+    each = base.withColumn("feature", F.explode(F.array(*map(F.lit, features)))).join(given, ["feature", "at"])
+    kinds = dict(base.dtypes)
+    changed = each.withColumns({f: F.when(F.col("feature") == f, F.col("given").cast(kinds[f])).otherwise(F.col(f)) for f in features})
+    scored = RG.score(model, changed, ["feature", "base_error", SPEC.label]).withColumn("error", error)
+    found = scored.groupBy("feature").agg(
+        F.sqrt(F.avg("error")).alias("shuffled"), F.max(F.abs(F.col("error") - F.col("base_error"))).alias("change"))
+    total = base.agg(F.sqrt(F.avg("base_error")).alias("base_rmse"))
+    names = spark.createDataFrame([(f,) for f in features], "feature string")
+    # Sums in another order may differ in their last digits; without any change the errors are the same.
+    shuffled = F.when(F.col("change") == 0, F.col("base_rmse")).otherwise(F.col("shuffled"))
+    return (names.join(F.broadcast(found), "feature", "left").join(F.broadcast(total))
+            .select("feature", "base_rmse", shuffled.alias("shuffled_rmse"), (shuffled - F.col("base_rmse")).alias("importance")))
+
+
+def feature_importance(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """How much the stored model relies on each survey answer, measured on the test rows."""
+    model, _ = stored_model(spark, data_dir)
+    test = splitting.split_dataset(_clean(spark, data_dir), 42, SPEC).where(F.col("split") == "test")
+    return shuffled_importance(model, test, seed)
+
+
 def model_card(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_card(spark, f"{trained_home(spark, data_dir)}/card")
 

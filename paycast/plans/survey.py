@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from paycast.functions import columns as C
 from paycast.operators import cleaning, profiling, splitting
 from paycast.operators.quantiles import STAT_FRACTIONS, STAT_NAMES, discrete_quantiles, grouped_lower_median, values_at
+from paycast.sources.csv import read_csv_export
+from paycast.sources.models import exists
 from paycast.sources.reports import write_single_csv, write_json_rows
 from paycast.sources.tables import read_table
 from paycast.spec import DEFAULT_SPEC
@@ -88,15 +92,23 @@ def limit_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
 def cleaning_job(raw: DataFrame, out_dir: str) -> dict[str, str]:
     """Write the clean table, the cleaning funnel and the pre-filter label quantiles.
 
-    Returns the paths written.  The clean table keeps ``ResponseId``.
+    One pass removes repeated answers, counts the funnel and writes every row with a
+    positive label, those in the plausible range apart from the others; the
+    former are the clean table, which keeps ``ResponseId``.  Returns the paths written.
     """
-    paths = {"clean": f"{out_dir}/clean", "funnel": f"{out_dir}/funnel", "diagnostics": f"{out_dir}/diagnostics"}
-    # One deduplicating shuffle feeds all three outputs; the checkpoint also cuts the lineage.
-    groups = cleaning.dedup_groups(raw, SPEC).checkpoint()
-    cleaning.clean_from_groups(groups, SPEC, keep_key=True).write.mode("overwrite").parquet(paths["clean"])
-    write_json_rows(cleaning.funnel_from_groups(groups, SPEC), paths["funnel"])
-    write_json_rows(discrete_quantiles(cleaning.positive_labels_from_groups(groups, SPEC), SPEC.label),
-                    paths["diagnostics"])
+    labelled = f"{out_dir}/labelled"
+    paths = {"clean": f"{labelled}/plausible=true", "funnel": f"{out_dir}/funnel", "diagnostics": f"{out_dir}/diagnostics"}
+    funnel = Observation("cleaning_funnel")
+    groups = cleaning.dedup_groups(raw, SPEC).observe(funnel, *cleaning.funnel_counts(SPEC))
+    rows = cleaning.labelled_rows(groups, SPEC)
+    plausible = F.col(SPEC.label).between(SPEC.min_label, SPEC.max_label)
+    rows.withColumn("plausible", plausible).write.partitionBy("plausible").parquet(labelled)
+    spark = raw.sparkSession
+    write_json_rows(cleaning.funnel_steps(spark.createDataFrame([funnel.get])), paths["funnel"])
+    labels = spark.read.schema(rows.schema).parquet(labelled)
+    write_json_rows(discrete_quantiles(labels, SPEC.label), paths["diagnostics"])
+    if not exists(spark, paths["clean"]):  # no row is in the range
+        rows.limit(0).write.parquet(paths["clean"])
     return paths
 
 
@@ -106,6 +118,20 @@ def clean_survey(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(paths["clean"]).select(*SPEC.clean_columns)
 
 
+def clean_exports(spark: SparkSession, exports: list[str], out_dir: str) -> DataFrame:
+    """The clean training table of several CSV exports of the survey, written under ``out_dir`` and read back.
+
+    Columns are found by their header names, in any order and among others; an
+    export that lacks one raises an error before anything is written.  Answers
+    repeated across exports count once.
+    """
+    needed = T.StructType([T.StructField(SPEC.key, T.LongType())]
+                          + [T.StructField(c, T.StringType()) for c in SPEC.modelling_columns])
+    tables = [read_csv_export(spark, path, needed) for path in exports]
+    paths = cleaning_job(reduce(DataFrame.unionByName, tables), out_dir)
+    return spark.read.parquet(paths["clean"]).select(*SPEC.clean_columns)
+
+
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.cleaning_funnel(survey(spark, data_dir), SPEC)
 

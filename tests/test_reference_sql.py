@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from paycast.plans import features, oracles, survey
+from paycast.plans import features, insights, oracles, survey
 from tests.conftest import duckdb_for
 from tests.helpers import assert_same_rows
 
@@ -12,7 +12,7 @@ NAMES = oracles.names()
 
 
 def job(name):
-    for module in (survey, features):
+    for module in (survey, features, insights):
         if hasattr(module, name):
             return getattr(module, name)
     raise KeyError(name)
