@@ -7,8 +7,7 @@ a changed or missing word moves the rest to a neighbouring diagonal, and
 diagonals of one passage that lie near each other are merged.  A span counts
 when the words of the document between its ends match enough of the template.
 
-A phrase is a template that must be found whole: all its runs on one diagonal,
-confirmed word by word.  A text (see ``TEXTS``) may be changed here and there.
+A phrase is a template that must be found whole: all its runs on one diagonal.  A text (see ``TEXTS``) may be changed here and there.
 
 Null text counts as empty.  Rows are told apart by their place in the scan, so
 rows that share a doc_id each get their own result.

@@ -121,7 +121,11 @@ def least_matches() -> np.ndarray:
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets reach the similarity, by signature batches and then by the full sets."""
+    """The pairs (a, b) of nodes whose sets reach the similarity, by signature batches and then by the full sets.
+
+    A pair given twice may come back twice: no aggregate stands above the joins, so
+    that AQE can split the rows of a node in very many pairs.
+    """
     least = least_matches()
 
     def prune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +147,7 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     full = saved(hopeful, "hopeful").join(side("a", "shingles"), "a").join(side("b", "shingles"), "b")
     common = F.size(F.array_intersect("shingles_a", "shingles_b"))
     union = F.size("shingles_a") + F.size("shingles_b") - common
-    return full.where(100 * common >= MIN_SIMILARITY * union).select("a", "b").distinct()
+    return full.where(100 * common >= MIN_SIMILARITY * union).select("a", "b")
 
 
 def rare_shingle_pairs(nodes: DataFrame, sets: DataFrame, counts: DataFrame) -> DataFrame:
