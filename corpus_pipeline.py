@@ -11,6 +11,7 @@ import os
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from paycast.llm.contamination import remove_contaminated
 from paycast.llm.languages import UNDETERMINED, fit_languages, identify_languages
@@ -22,8 +23,11 @@ from paycast.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
-    found = identify_languages(docs, fit_languages(docs))
+    """Drop documents without a letter, whose language can't be told; where no row names a language, all others stay."""
+    model = fit_languages(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_languages(docs, model)
     return found.where(found.lang_pred != UNDETERMINED).select(*docs.columns)
 
 

@@ -80,3 +80,8 @@ def test_stages_take_odd_rows(spark, tables, tokenizers_dir, tmp_path, name, sta
     left = stage(spark, docs, str(tmp_path))
     assert left.count() <= docs.count()
     assert left.columns[:len(docs.columns)] == docs.columns or name == "piece_encoding"
+
+
+def test_unlabelled_documents_stay(spark):
+    docs = spark.createDataFrame([(1, "some words", None), (2, "12 !", None), (3, None, None)], "doc_id long, text string, lang string")
+    assert [r.doc_id for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()] == [1]
