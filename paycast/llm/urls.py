@@ -5,9 +5,10 @@ characters, one of accepted and one of rejected URLs.  Every other URL is judged
 by the difference of its log-likelihoods under the two, divided by its length,
 against a threshold that separates held-out decided URLs best.
 
-Characters are reduced to ``SYMBOLS`` kinds, so a model has at most
-``SYMBOLS ** (ORDER + 1)`` entries however many URLs there are, and can always
-be broadcast.  Everything is built-in DataFrame functions.
+The models read the whole URL as it stands, with scheme, query and fragment.  They
+keep every context of the lengths in ``CONTEXTS`` that was seen, so they grow with
+the URLs and are joined to the characters to judge, never held in one place.
+Everything is built-in DataFrame functions.
 
 A null url or one without ``://`` has an empty host and path, fits no rule and
 gets the method's verdict on its empty text: ``allow``, the verdict also when
@@ -25,9 +26,12 @@ from paycast.sources.tables import read_table
 
 RULES = (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"))
 
-# a-z, one digit, the marks . - / and one symbol for every other character.
-SYMBOLS = 31
-ORDER = 2
+# Numbers of characters before a character that its chance is learned for.
+CONTEXTS = (0, 1, 2, 3, 5, 8, 12)
+# The chance of a character that nothing is known of.
+UNKNOWN = 1 / 256
+# Stands for each missing character before the start.
+BLANK = "\x02"
 # Pseudo-counts that a shorter context's estimate weighs in a longer one's.
 BACKING = 4.0
 # One URL in so many is kept from learning, to set the threshold on.
@@ -52,65 +56,60 @@ def fitting_rule(host: Column, path: Column, rules: tuple[tuple[str, str], ...]
     return found
 
 
-def symbols_of(host: Column, path: Column) -> Column:
-    """Host and path in the models' symbols, with a blank for each missing character before the start."""
-    text = F.regexp_replace(F.lower(F.concat(host, path)), r"[0-9]", "0")
-    text = F.regexp_replace(text, r"[^a-z0./-]", "_")
-    return F.concat(F.lit("_" * ORDER), text)
+def text_of(url: Column, host: Column) -> Column:
+    """The whole url with its host in lower case; empty without ``://``."""
+    url = F.coalesce(url, F.lit(""))
+    return F.concat(F.regexp_extract(url, r"(?s)^(.*?://)", 1), host, F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)", 1))
 
 
 def grams(urls: DataFrame, *keep: str) -> DataFrame:
-    """One row for each character of ``symbols`` with the ``ORDER`` before it: the kept columns and ``gram``."""
-    places = F.sequence(F.lit(1), F.length("symbols") - ORDER)
-    urls = urls.where(F.length("symbols") > ORDER).select(*keep, "symbols", F.explode(places).alias("at"))
-    return urls.select(*keep, F.substring("symbols", F.col("at"), F.lit(ORDER + 1)).alias("gram"))
+    """One row for each character of ``text``: the kept columns and ``gram``, the character after its longest context."""
+    padded = F.concat(F.lit(BLANK * CONTEXTS[-1]), "text")
+    urls = urls.where("text <> ''").select(*keep, padded.alias("padded"), F.explode(F.sequence(F.lit(1), F.length("text"))).alias("at"))
+    return urls.select(*keep, F.substring("padded", F.col("at"), F.lit(CONTEXTS[-1] + 1)).alias("gram"))
 
 
-def character_models(decided: DataFrame) -> DataFrame:
-    """For every context and next character seen: ``gram`` and ``gain``, log-likelihood accepted less rejected.
+def in_contexts(pieces: DataFrame) -> DataFrame:
+    """Each row once for every length of context, with ``context`` and ``next``, the character after it."""
+    size = F.explode(F.array(*map(F.lit, CONTEXTS)))
+    return (pieces.withColumn("size", size).withColumn("next", F.substring("gram", CONTEXTS[-1] + 1, 1))
+            .withColumn("context", F.substring("gram", CONTEXTS[-1] + 1 - F.col("size"), F.col("size"))))
 
-    A context that wasn't seen with a character backs off to the shorter one, so
-    the table has entries of one to ``ORDER + 1`` characters.
-    """
-    accepted, rejected = (F.sum(F.when(F.col("verdict") == v, F.col("n")).otherwise(0)) for v in ("allow", "block"))
-    counts = saved(grams(decided, "verdict").groupBy("verdict", "gram").agg(F.count("*").alias("n")), "grams")
-    shorter, models = None, []
-    for size in range(1, ORDER + 2):
-        level = counts.groupBy(F.substring("gram", ORDER + 2 - size, size).alias("gram")).agg(
-            accepted.alias("n_allow"), rejected.alias("n_block"))
-        context = F.substring("gram", 1, size - 1)
-        totals = level.groupBy(context.alias("context")).agg(F.sum("n_allow").alias("all_allow"), F.sum("n_block").alias("all_block"))
-        level = level.withColumn("context", context).join(F.broadcast(totals), "context")
-        if shorter is None:
-            level = level.withColumns({f"back_{v}": F.lit(1.0 / SYMBOLS) for v in ("allow", "block")})
-        else:
-            back = shorter.select(F.col("gram").alias("tail"), F.col("p_allow").alias("back_allow"), F.col("p_block").alias("back_block"))
-            level = level.withColumn("tail", F.substring("gram", 2, size - 1)).join(F.broadcast(back), "tail")
-        level = level.select("gram", *(
-            ((F.col(f"n_{v}") + BACKING * F.col(f"back_{v}")) / (F.col(f"all_{v}") + BACKING)).alias(f"p_{v}")
-            for v in ("allow", "block")))
-        shorter = saved(level, "model")
-        models.append(shorter.select("gram", (F.log("p_allow") - F.log("p_block")).alias("gain")))
-    out = models[0]
-    for model in models[1:]:
-        out = out.union(model)
-    return out
+
+def character_models(decided: DataFrame) -> DataFrame:
+    """For every context seen: how often in accepted and rejected URLs, in all and before each next character."""
+    accepted, rejected = (F.sum((F.col("verdict") == v).cast("long")) for v in ("allow", "block"))
+    counts = grams(decided, "verdict").groupBy("gram").agg(accepted.alias("allow"), rejected.alias("block"))
+    counts = in_contexts(counts).groupBy("context", "next").agg(F.sum("allow").alias("allow"), F.sum("block").alias("block"))
+    return saved(counts.groupBy("context").agg(
+        F.sum("allow").alias("all_allow"), F.sum("block").alias("all_block"),
+        F.collect_list(F.struct("next", "allow", "block")).alias("followers")), "models")
 
 
 def likelihood_gain(urls: DataFrame, models: DataFrame, key: str, *keep: str) -> DataFrame:
-    """Per row ``key`` the mean over its characters of the gain in the longest context seen."""
+    """Per row ``key`` the mean over its characters of their log-likelihood accepted less rejected.
+
+    A longer context's estimate takes in that of the next shorter one, the less the more often the context was seen.
+    """
     pieces = grams(urls, key, *keep)
-    found = []
-    for size in range(ORDER + 1, 0, -1):
-        level = models.where(F.length("gram") == size).select(F.col("gram").alias(f"gram{size}"), F.col("gain").alias(f"gain{size}"))
-        pieces = pieces.withColumn(f"gram{size}", F.substring("gram", ORDER + 2 - size, size)).join(F.broadcast(level), f"gram{size}", "left")
-        found.append(f"gain{size}")
-    return pieces.groupBy(key, *keep).agg(F.avg(F.coalesce(*found, F.lit(0.0))).alias("gain"))
+    seen = in_contexts(pieces.select("gram").distinct()).join(models, "context")
+    follower = F.get(F.filter("followers", lambda f: f["next"] == F.col("next")), F.lit(0))
+    seen = seen.select("gram", F.struct("size", "all_allow", "all_block", *(
+        F.coalesce(follower[v], F.lit(0)).alias(v) for v in ("allow", "block"))).alias("level"))
+
+    def chance(verdict: str) -> Column:
+        return F.aggregate("levels", F.lit(UNKNOWN), lambda shorter, level: (
+            (level[verdict] + BACKING * shorter) / (level[f"all_{verdict}"] + BACKING)))
+
+    gains = seen.groupBy("gram").agg(F.sort_array(F.collect_list("level")).alias("levels"))
+    gains = saved(gains.select("gram", (F.log(chance("allow")) - F.log(chance("block"))).alias("gain")), "characters")
+    return pieces.join(gains, "gram").groupBy(key, *keep).agg(F.avg("gain").alias("gain"))
 
 
 def best_threshold(scored: DataFrame) -> float:
     """The gain from which on URLs are accepted so that both classes (``verdict``) are told apart best.
 
+    Where no URL lies between the classes, it is the middle of the gap.
     The gains are counted in steps, so the driver gets one row for each step and class.
     """
     bins = scored.groupBy(F.floor(F.col("gain") / STEP).alias("bin"), "verdict").agg(F.count("*").alias("n")).collect()
@@ -118,28 +117,30 @@ def best_threshold(scored: DataFrame) -> float:
     if not all(total.values()):
         return 0.0
     share, best = 0.0, (0.0, 0.0)
-    for step in sorted({r.bin for r in bins}):
+    steps = sorted({r.bin for r in bins})
+    for step, following in zip(steps, [*steps[1:], steps[-1] + 1], strict=True):
         share += sum((1 if r.verdict == "block" else -1) * r.n / total[r.verdict] for r in bins if r.bin == step)
-        best = max(best, (share, (step + 1) * STEP))
+        best = max(best, (share, (step + 1 + following) / 2 * STEP))
     return best[1]
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str], ...] = RULES) -> DataFrame:
     """Per page row: page_id, host, path, rule, verdict and ``gain`` (null where a rule decides)."""
     url = F.col("url").cast("string")
-    urls = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", host_of(url).alias("host"), path_of(url).alias("path"))
+    urls = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", host_of(url).alias("host"), path_of(url).alias("path"),
+                        text_of(url, host_of(url)).alias("text"))
     urls = urls.withColumn("fit", fitting_rule(F.col("host"), F.col("path"), rules))
-    urls = saved(urls.select("row", "page_id", "host", "path", "fit.rule", "fit.verdict"), "urls")
-    urls = urls.withColumn("symbols", symbols_of(F.col("host"), F.col("path")))
+    urls = saved(urls.select("row", "page_id", "host", "path", "text", "fit.rule", "fit.verdict"), "urls")
     decided = urls.where("verdict is not null")
-    fold = F.pmod(F.xxhash64("symbols"), F.lit(HELD_OUT))
+    fold = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT))
     classes = {r.verdict for r in decided.select("verdict").distinct().collect()}
     if len(classes) < 2:
         return urls.select("page_id", "host", "path", "rule", F.coalesce("verdict", F.lit("allow")).alias("verdict"),
                            F.lit(None).cast("double").alias("gain"))
     models = character_models(decided.where(fold != 0))
-    threshold = best_threshold(likelihood_gain(decided.where(fold == 0), models, "row", "verdict"))
-    gains = saved(likelihood_gain(urls.where("verdict is null"), models, "row"), "gains")
+    gains = saved(likelihood_gain(urls.where(F.col("verdict").isNull() | (fold == 0)), models, "row", "verdict"), "gains")
+    threshold = best_threshold(gains.where("verdict is not null"))
+    gains = gains.where("verdict is null").drop("verdict")
     judged = F.when(F.col("gain") < threshold, "block").otherwise("allow")
     return urls.join(gains, "row", "left").select("page_id", "host", "path", "rule", F.coalesce("verdict", judged).alias("verdict"), "gain")
 

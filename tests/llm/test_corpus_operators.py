@@ -120,6 +120,16 @@ def test_url_rules_and_model(spark):
     assert found[300][3] == "allow" and found[301][3] == "block"
 
 
+def test_url_model_reads_query_and_numbers(spark):
+    # Made-up URLs whose verdict shows in the query alone, or in a number.
+    rows = [(i, f"http://a{i}.org/fr/?from=friends&id=70417") for i in range(60)]
+    rows += [(100 + i, f"http://a{i}.net/fr/?from=casinos&id=41707") for i in range(60)]
+    rows += [(300, "http://b.info/x?from=friends"), (301, "http://b.info/x?from=casinos"), (302, "http://b.info/&id=70417"), (303, "http://b.info/&id=41707")]
+    got = {r.page_id: r for r in urls.judge_urls(spark.createDataFrame(rows, "page_id long, url string")).collect()}
+    assert got[300].gain > got[301].gain and got[302].gain > got[303].gain
+    assert got[300].verdict == "allow" and got[301].verdict == "block"
+
+
 def test_quality_measures_and_order(spark):
     texts = [*ODD, "a b c d e f g h " * 4, "Same line\nSame line\n# $ *", " ".join(f"word{i}" for i in range(40))]
     got = quality.judge_quality(documents(spark, texts), measures=quality.MEASURES).orderBy("doc_id").collect()
