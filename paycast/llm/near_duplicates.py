@@ -184,7 +184,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     chosen = linkable.groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     chosen = saved(chosen.join(close.select("node").distinct(), "node"), "chosen")
     sets = shingles_of(may_hold(docs, "doc_id", bit_filter(chosen, "doc_id")))
-    sets = saved(sets.join(chosen, ["doc_id", "node"], "left_semi"), "sets")
+    # A repeated row brings its set again; each shingle of a node must be counted and placed once.
+    sets = saved(sets.join(chosen, ["doc_id", "node"], "left_semi").dropDuplicates(["node"]), "sets")
 
     counts = saved(sets.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
                    .agg(F.count("*").alias("n"), F.min("node").alias("node")), "counts")

@@ -105,6 +105,17 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_near_duplicates_of_repeated_rows(spark):
+    # Made-up texts: two that are alike share changes to the first, and each of their rows is given many times.
+    words = [f"w{i}" for i in range(204)]
+    shared = [f"s{i}" if i in (20, 60, 100, 140) else w for i, w in enumerate(words)]
+    texts = [words, [*shared[:170], "x", *shared[171:]], [*shared[:180], "y", *shared[181:]]]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    got = near_duplicates.near_duplicate_groups(spark.createDataFrame(rows + rows[1:] * 9, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_groups(rows)
+    assert [r.component_id for r in got if r.doc_id == 2] == [1] * 10
+
+
 def test_url_rules_and_model(spark):
     rows = [(i, u) for i, u in enumerate([None, "no scheme", "http://A.NET/x", "http://net", "https://example.net/en/1?q",
                                           "http://m.example.com/de/", "http://x.org/fr/a#b", "http://anet/en/"])]
