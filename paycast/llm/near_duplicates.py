@@ -43,6 +43,7 @@ BAND_ROWS = 5
 BATCH_VALUES = 20
 MISS_CHANCE = 1e-6
 
+_ROW = "__row"
 _VALUES = BANDS * BAND_ROWS
 _FACTORS = np.random.default_rng(5).integers(1, 2**63, (2, _VALUES, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -225,9 +226,18 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with one of each group left, that with the smallest doc_id."""
-    gone = saved(near_duplicate_groups(docs).where("not kept").select("doc_id"), "duplicates")
-    return docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    """The documents with one row of each group left, one with the smallest doc_id.
+
+    Every row has a key of its own here, so repeated ids and null ones are no matter.
+    """
+    own = saved(docs.withColumn(_ROW, F.monotonically_increasing_id()), "documents")
+    groups = near_duplicate_groups(own.select(F.col(_ROW).alias("doc_id"), "text"))
+    groups = groups.select(F.col("doc_id").alias(_ROW), F.col("component_id").alias("component"))
+    members = saved(groups.join(own.select(_ROW, "doc_id"), _ROW), "members")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", _ROW))[_ROW].alias("first")
+    left = saved(members.groupBy("component").agg(first, F.count("*").alias("n")).where("n > 1"), "left")
+    gone = saved(members.join(left, "component").where(F.col(_ROW) != F.col("first")).select(_ROW), "duplicates")
+    return own.join(gone, _ROW, "left_anti").select(*docs.columns)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

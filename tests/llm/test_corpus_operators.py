@@ -116,6 +116,14 @@ def test_near_duplicates_of_repeated_rows(spark):
     assert [r.component_id for r in got if r.doc_id == 2] == [1] * 10
 
 
+def test_one_row_of_each_group_is_left(spark):
+    # Made-up rows: a repeated row, an id shared by a copy and another text, and copies without an id.
+    first, other, third = (" ".join(f"{c}{i}" for i in range(40)) for c in "abc")
+    rows = [(5, first), (5, first), (7, first), (7, other), (None, third), (None, third), (None, first), (9, None), (9, None)]
+    left = near_duplicates.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([(5, first), (7, other), (None, third), (9, None), (9, None)], key=str)
+
+
 def test_url_rules_and_model(spark):
     rows = [(i, u) for i, u in enumerate([None, "no scheme", "http://A.NET/x", "http://net", "https://example.net/en/1?q",
                                           "http://m.example.com/de/", "http://x.org/fr/a#b", "http://anet/en/"])]
