@@ -1,12 +1,12 @@
 """Main text of web pages, with what a site repeats from page to page removed.
 
-A page is cut into text blocks.  Every element outside its article is hashed
-with all it contains; hashes are counted per host, and elements that
-``TEMPLATE_PAGES`` pages of the host share are deleted with all their text.
+A page is cut into text blocks.  Every element is hashed with all it contains;
+hashes are counted per host over pages of different text, and elements that at
+least ``TEMPLATE_SHARE`` of these pages have, and ``LEAST_PAGES`` of them, are
+deleted with all their text.
 Elements that say by tag, role or class that they are menus, headers, footers,
 sidebars, notices, adverts, forms or reader comments go as well.  Where a page
-marks an ``article`` or ``main`` element, the text is what stands in it: a site
-repeats whole sentences inside articles too, so nothing there counts as template.
+marks an ``article`` or ``main`` element, the text is what is left in it.
 
 Each page row gives one row, repeated rows and null ids included.  A null page or
 one without main text has empty text; pages without a url share an empty host.
@@ -24,11 +24,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paycast.llm.steps import saved
+from paycast.llm.steps import bit_filter, may_hold, saved
 from paycast.llm.text import slices
 from paycast.sources.tables import read_table
 
-TEMPLATE_PAGES = 5
+TEMPLATE_SHARE = 0.3
+# What fewer pages have in common may as well be chance.
+LEAST_PAGES = 3
 
 # Elements that never hold article text.
 SKIPPED = frozenset("nav footer aside form script style noscript template iframe button select option svg canvas object"
@@ -78,15 +80,14 @@ class Page:
         if text and not (self._open and self._open[-1][3]):
             self.texts.append(text)
             self.main.append(bool(self._open) and self._open[-1][4])
-            self.around.append([e[2] for e in self._open if not e[4]])
+            self.around.append([e[2] for e in self._open])
 
     def _close(self, depth: int, end: int) -> None:
         while len(self._open) > depth:
-            tag, start, number, _, in_main = self._open[-1]
+            tag, start, number, _, _ = self._open[-1]
             if tag not in INLINE:
                 self._end_block()
-            if not in_main:
-                self._hashes[number] = xxhash.xxh64_intdigest(self.source[start:end].encode("utf-8", "replace")) >> 1
+            self._hashes[number] = xxhash.xxh64_intdigest(self.source[start:end].encode("utf-8", "replace")) >> 1
             self._open.pop()
 
     def _read(self) -> None:
@@ -146,7 +147,7 @@ def host_of(url: Column) -> Column:
 
 
 def page_blocks(pages: DataFrame) -> DataFrame:
-    """Per page row: row, page_id, url, host and its blocks of (text, main, around)."""
+    """Per page row: row, page_id, url, host, a hash of its text (``content``) and its blocks of (text, main, around)."""
     pages = pages.select(F.monotonically_increasing_id().alias("row"), "page_id", "url", host_of(F.col("url").cast("string")).alias("host"),
                          F.col("html").cast("string").alias("html"))
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema}
@@ -159,22 +160,29 @@ def page_blocks(pages: DataFrame) -> DataFrame:
                 block, (lambda p: p.texts, lambda p: p.main, lambda p: p.around), strict=True)]
             offsets = np.concatenate([[0], np.cumsum([len(p.texts) for p in read])]).astype(np.int32)
             blocks = pa.ListArray.from_arrays(pa.array(offsets), pa.StructArray.from_arrays(columns, fields=list(block)))
-            yield pa.record_batch({**{c: batch.column(c) for c in ("row", "page_id", "url", "host")}, "blocks": blocks})
+            content = [xxhash.xxh64_intdigest("\n".join(p.texts).encode("utf-8", "replace")) >> 1 for p in read]
+            yield pa.record_batch({**{c: batch.column(c) for c in ("row", "page_id", "url", "host")},
+                                   "content": pa.array(content, pa.int64()), "blocks": blocks})
 
     return pages.mapInArrow(cut, f"row long, page_id {kinds['page_id']}, url {kinds['url']}, host string,"
-                                 " blocks array<struct<text:string,main:boolean,around:array<long>>>")
+                                 " content long, blocks array<struct<text:string,main:boolean,around:array<long>>>")
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
     """Per page row: page_id, url and its main ``text``, blocks joined by line feeds."""
     blocks = saved(page_blocks(pages), "blocks")
-    elements = F.array_distinct(F.flatten(F.transform("blocks", lambda b: b["around"])))
+    elements = F.array_distinct(F.flatten("blocks.around"))
     elements = blocks.select("row", "host", F.explode(elements).alias("element"))
-    template = elements.groupBy("host", "element").agg(F.count("*").alias("pages")).where(F.col("pages") >= TEMPLATE_PAGES)
+    # One row stands for all pages of a host with the same text.
+    distinct = saved(blocks.where(F.size("blocks") > 0).groupBy("host", "content").agg(F.min("row").alias("row")), "distinct")
+    counts = elements.join(distinct.select("row"), "row", "left_semi").groupBy("host", "element").agg(F.count("*").alias("n"))
+    sizes = distinct.groupBy("host").agg(F.count("*").alias("pages"))
+    template = counts.where(F.col("n") >= LEAST_PAGES).join(sizes, "host").where(F.col("n") >= TEMPLATE_SHARE * F.col("pages"))
     template = saved(template.select("host", "element"), "template")
-    deleted = elements.join(template, ["host", "element"]).groupBy("row").agg(F.collect_set("element").alias("deleted"))
+    shared = may_hold(elements, "element", bit_filter(template, "element"))
+    deleted = shared.join(template, ["host", "element"]).groupBy("row").agg(F.collect_set("element").alias("deleted"))
     marked = F.exists("blocks", lambda b: b["main"])
-    own = F.filter("blocks", lambda b: b["main"] | (~marked & ~F.coalesce(F.arrays_overlap(b["around"], F.col("deleted")), F.lit(False))))
+    own = F.filter("blocks", lambda b: (b["main"] | ~marked) & ~F.coalesce(F.arrays_overlap(b["around"], F.col("deleted")), F.lit(False)))
     text = F.array_join(F.transform(own, lambda b: b["text"]), "\n")
     return blocks.join(saved(deleted, "deleted"), "row", "left").select("page_id", "url", text.alias("text"))
 

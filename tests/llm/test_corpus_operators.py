@@ -218,6 +218,16 @@ def test_page_text_without_templates(spark):
     assert got[6] == "Our shop\nCall us\nStory 6 & more text\nSecond" and got[7] == "" and got[8] == "Head\nBody"
 
 
+def test_page_text_by_share_of_a_site(spark):
+    # Made-up sites: one with a notice in every article and a line that few pages share, one with copies of a single page.
+    page = "<html><body><main><p>Read our terms</p><p>Story {0}</p>{1}</main></body></html>"
+    rows = [(i, f"http://site.org/{i}", page.format(i, "<p>The end</p>" if i < 6 else "")) for i in range(30)]
+    rows += [(100 + i, f"http://copies.org/{i}", "<html><body><p>Only story</p></body></html>") for i in range(6)]
+    got = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got[0] == "Story 0\nThe end" and got[29] == "Story 29"
+    assert {got[100 + i] for i in range(6)} == {"Only story"}
+
+
 def test_threads_from_quotes(spark):
     # A made-up mail exchange with nested quotes.
     rows = [(1, 0, "user", "Where is it?"), (1, 1, "assistant", "On Monday Ann wrote:\n> where is  IT\n\nOver there."),
