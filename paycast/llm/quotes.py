@@ -2,7 +2,7 @@
 
 Mail and forum messages repeat what they answer in lines that begin with ``>``,
 once for each level.  A quoted passage is one such line.  Passages are normalised,
-hashed and joined to the messages of the same conversation that first said them;
+hashed and linked to the latest earlier message of the conversation that said them;
 the message that most passages of the outermost matched level come from is the
 one replied to.  Messages are given back without quotes, each with the
 thread it belongs to, so that sorting by conversation, thread and turn puts every
@@ -20,12 +20,15 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paycast.llm.steps import saved
 from paycast.llm.text import slices
 
+# Turns of a conversation that are searched together for the source of a line.
+RANGE = 1024
+
 _QUOTE = re.compile(r"[ \t]*((?:>[ \t]?)+)")
 _WORDS = re.compile(r"\w+")
 # The line that introduces a quote, as mail programs write it.
@@ -76,11 +79,21 @@ def read_messages(messages: DataFrame) -> DataFrame:
 
 def replies(read: DataFrame) -> DataFrame:
     """The message each one answers: conv_id, turn, reply_to; messages that answer none are left out."""
-    said = read.select("conv_id", F.col("turn").alias("source"), F.explode("said").alias("passage"))
-    said = saved(said.groupBy("conv_id", "passage").agg(F.min("source").alias("source")), "said")
+    said = read.select("conv_id", "turn", F.lit(None).cast("long").alias("level"), F.explode("said").alias("passage"))
     quoted = read.select("conv_id", "turn", F.explode("quoted").alias("q")).select("conv_id", "turn", "q.level", "q.passage")
-    found = quoted.join(said, ["conv_id", "passage"]).where("source < turn")
-    votes = found.groupBy("conv_id", "turn", "level", "source").agg(F.count("*").alias("n"))
+    lines = said.unionByName(quoted).where("conv_id is not null and turn is not null")
+    lines = lines.groupBy("conv_id", "passage", "turn", "level").agg(F.count("*").alias("n"))
+    lines = lines.withColumns({"range": F.floor(F.col("turn") / RANGE), "said": F.expr("if(level is null, turn, null)")})
+
+    # A line's source is sought in its own range of turns, then in the ranges before, so no long conversation is one task's.
+    earlier = Window.partitionBy("conv_id", "passage", "range").orderBy("turn").rangeBetween(Window.unboundedPreceding, -1)
+    lines = saved(lines.withColumn("source", F.max("said").over(earlier)), "lines")
+    ranges = lines.groupBy("conv_id", "passage", "range").agg(F.max("said").alias("last"))
+    before = Window.partitionBy("conv_id", "passage").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("before", F.max("last").over(before)).where("before is not null").drop("last")
+    found = (lines.where("level is not null").join(ranges, ["conv_id", "passage", "range"], "left")
+             .withColumn("source", F.coalesce("source", "before")).where("source is not null"))
+    votes = found.groupBy("conv_id", "turn", "level", "source").agg(F.sum("n").alias("n"))
     best = F.max(F.struct((-F.col("level")).alias("level"), "n", "source"))
     return votes.groupBy("conv_id", "turn").agg(best.alias("best")).select("conv_id", "turn", F.col("best.source").alias("reply_to"))
 

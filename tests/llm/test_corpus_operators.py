@@ -228,6 +228,15 @@ def test_page_text_by_share_of_a_site(spark):
     assert {got[100 + i] for i in range(6)} == {"Only story"}
 
 
+def test_quotes_of_recurring_lines(spark):
+    # A made-up exchange in which two messages say the same word.
+    texts = {0: "Shall we meet?", 1: "> Shall we meet?\nYes", 2: "Is there tea?", 3: "> Is there tea?\nyes", 4: "> Yes\nGood", 9000: "> good\nBye"}
+    rows = [(1, turn, "user", text) for turn, text in texts.items()]
+    got = quotes.reply_threads(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert {r.turn: (r.thread, r.reply_to) for r in got} == {
+        0: (0, None), 1: (0, 0), 2: (2, None), 3: (2, 2), 4: (2, 3), 9000: (2, 4)}
+
+
 def test_threads_from_quotes(spark):
     # A made-up mail exchange with nested quotes.
     rows = [(1, 0, "user", "Where is it?"), (1, 1, "assistant", "On Monday Ann wrote:\n> where is  IT\n\nOver there."),
