@@ -3,7 +3,7 @@
 Decoding is permissive, as Spark's JSON reader is: single quotes and text after
 the closing brace are accepted, a field of the wrong type is null on its own,
 and malformed text, non-objects or null values give every field null.  Keys
-match by exact name.
+match by exact name.  A number in a text field keeps its spelling, such as 1.50.
 """
 
 from __future__ import annotations
@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# What tells a log's records apart.
+LOG_PLACE = ("partition", "offset")
+
 
 def as_text(c: Column | str) -> Column:
     """Binary (or string) log payload as UTF-8 text; null stays null."""
@@ -19,9 +22,32 @@ def as_text(c: Column | str) -> Column:
     return c.cast("string")
 
 
+# A number as the JSON reader writes it when a text field holds one.
+_NUMBER = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z"
+
+
+def _as_spelled(text: Column, name: str, value: Column) -> Column:
+    """A text field's value; where it is a number, its literal in the JSON text.
+
+    The reader turns numbers into its own spelling, so what the text gives the field is sought
+    there, only for such values: the value itself in quotes, or the last number of equal size.
+    """
+    given = F.regexp_extract_all(text, F.lit(rf"""(?<!\\)(["'])\Q{name}\E\1\s*:\s*(["']?-?[0-9][0-9.eE+-]*["']?)"""), F.lit(2))
+    equal = F.filter(given, lambda found: found.try_cast("double") == value.try_cast("double"))
+    quoted = F.exists(given, lambda found: found.isin(F.concat(F.lit('"'), value, F.lit('"')), F.concat(F.lit("'"), value, F.lit("'"))))
+    return F.when(value.rlike(_NUMBER) & ~quoted, F.coalesce(F.try_element_at(equal, F.lit(-1)), value)).otherwise(value)
+
+
 def decode_json(text: Column, schema: T.StructType) -> Column:
     """A struct of ``schema`` decoded from JSON text (permissive)."""
-    return F.from_json(text, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "true"})
+    decoded = F.from_json(text, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "true"})
+
+    def fields(found: Column) -> Column:
+        return F.struct(*((_as_spelled(text, f.name, found[f.name]) if isinstance(f.dataType, T.StringType)
+                           else found[f.name]).alias(f.name) for f in schema))
+
+    # Through an array of one, so that the text is parsed once, not for every field.
+    return F.transform(F.array(decoded), fields)[0]
 
 
 def json_body(*fields: str) -> Column:
@@ -30,8 +56,13 @@ def json_body(*fields: str) -> Column:
 
 
 def log_records(rows: DataFrame, fields: list[str], topic: str, key: str | None = None) -> DataFrame:
-    """One log record for each row: the value is the JSON body of ``fields``, the key the column ``key`` or null."""
+    """One log record for each row: the value is the JSON body of ``fields``, the key the column ``key`` or null.
+
+    Rows that name their own place in a log (``partition``, ``offset``) keep it.
+    """
+    place = [c for c in LOG_PLACE if c in rows.columns and c not in fields]
     return rows.select(
+        *place,
         (F.col(key).cast("string") if key else F.lit(None)).cast("binary").alias("key"),
         json_body(*fields).cast("binary").alias("value"),
         F.lit(topic).alias("topic"), F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from paycast.functions.codec import decode_json
+from paycast.functions.codec import LOG_PLACE, decode_json
 from paycast.operators import messages as M
 from paycast.plans.messages import log_at
 from paycast.plans.survey import SPEC
@@ -46,7 +46,7 @@ def stream_parse_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_valid_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests with an id, aligned with the training feature schema."""
-    valid = R.valid_requests(R.decode_requests(request_stream(spark, data_dir), SPEC), SPEC)
+    valid = R.valid_requests(R.decode_requests(request_stream(spark, data_dir), SPEC), SPEC).drop(*LOG_PLACE)
     return _run_to_parquet(valid, fresh_dir(spark, "stream_valid_requests"), "valid_requests")
 
 

@@ -86,7 +86,11 @@ def write_log(records: DataFrame, where: LogLocation, mode: str = "append") -> N
 
 def write_log_stream(records: DataFrame, where: LogLocation, checkpoint: str, query_name: str,
                      available_now: bool = False) -> StreamingQuery:
-    """Append a stream of ``(key, value)`` records to a topic or record folder, with its own checkpoint."""
+    """Append a stream of ``(key, value)`` records to a topic or record folder, with its own checkpoint.
+
+    A broker gives each record its place; in a folder it has the partition and offset that the stream brings.
+    """
+    records = records.select("key", "value") if where.is_kafka else records
     writer = records.writeStream.outputMode("append").option("checkpointLocation", checkpoint).queryName(query_name)
     if available_now:
         writer = writer.trigger(availableNow=True)

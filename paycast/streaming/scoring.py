@@ -5,7 +5,8 @@ one scores requests that carry an id and publishes predictions keyed by
 request id, the other publishes dead letters (null key) for records without
 one.  Both are stateless, so a restart resumes from the checkpoints: a file
 sink loses and repeats no record, and every input record reaches exactly one
-of the two outputs.  The model and its card are loaded once, by the caller.
+of the two outputs.  In a file sink each record has the partition and offset of
+the request it answers, so none is used twice, however often the job restarts.  The model and its card are loaded once, by the caller.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from paycast.functions.codec import LOG_PLACE
 from paycast.functions.columns import utc_iso_seconds
 from paycast.operators.regression import LOG_PREDICTION, original_scale
 from paycast.sources.logs import LogLocation, write_log_stream
@@ -40,6 +42,7 @@ def predictions(valid: DataFrame, model: PipelineModel, info: ModelInfo) -> Data
     """Scored requests in the published prediction layout; works on batches and streams."""
     scored = model.transform(valid)
     return scored.select(
+        *(c for c in LOG_PLACE if c in valid.columns),
         "request_id",
         F.round(original_scale(F.col(LOG_PREDICTION)), 2).alias("prediction"),
         F.lit(TARGET_UNIT).alias("target_unit"),

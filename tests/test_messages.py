@@ -13,6 +13,7 @@ from paycast.operators import messages as M
 from paycast.plans import messages as PM
 from paycast.plans import streams as PS
 from paycast.spec import DEFAULT_SPEC
+from paycast.streaming import requests as R
 
 
 def table(folder, name):
@@ -142,3 +143,70 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     (tmp_path / "survey.csv").write_text("Country,Other,Age\nFrance,x,30\n")
     got = read_csv_export(spark, str(tmp_path / "survey.csv"), StructType.fromDDL("Age int, Country string"))
     assert [tuple(r) for r in got.collect()] == [(30, "France")]
+
+
+def test_a_hot_id_on_either_side_is_split(spark):
+    # Made-up logs in which one id stands on four fifths of the records.
+    hot = "if(id % 5 > 0, 'hot', cast(id as string)) AS request_id"
+    many = spark.range(20000).selectExpr(hot, "cast(id % 3 AS int) AS partition", "id AS offset", "rand(1) AS prediction")
+    few = spark.range(0, 20000, 7).selectExpr("if(id = 7, 'hot', cast(id as string)) AS request_id", "cast(id % 3 AS int) AS partition",
+                                              "id AS offset", "rand(1) AS prediction")
+    few_ids, many_ids = ({r.request_id for r in log.collect()} for log in (few, many))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k) for k in small}
+    for k, v in small.items():
+        spark.conf.set(k, v)
+    try:
+        for found, rows in ((M.match_responses(many, few), [r for r in many.collect() if r.request_id in few_ids]),
+                            (M.unanswered_requests(many, few.where("request_id <> 'hot'")),
+                             [r for r in many.collect() if r.request_id not in few_ids - {"hot"}])):
+            tasks = found.groupBy(F.spark_partition_id()).count().collect()
+            assert sum(r["count"] for r in tasks) == len(rows) and max(r["count"] for r in tasks) < 0.5 * len(rows)
+        # On the side that is only looked up, the hot id is left once for each log partition.
+        assert M.known_ids(many).where("request_id = 'hot'").count() == 3
+        assert M.match_responses(few, many).count() == sum(r.request_id in many_ids for r in few.collect())
+        assert M.unanswered_requests(few, many).count() == sum(r.request_id not in many_ids for r in few.collect())
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_numbers_in_text_fields_keep_their_spelling(spark):
+    # Made-up messages, some of them broken.
+    rows = [('{"request_id": 1.50, "Age": 1e3, "Country": -0.10, "YearsCodePro": 5}', ("1.50", "1e3", "-0.10", 5.0)),
+            ("{'request_id': 12345678901234567890.0, 'Age': '1.50', 'x': {'Age': 1.5}} tail", ("12345678901234567890.0", "1.50", None, None)),
+            ('{"request_id": "say \\"Age\\": 7", "Age": 7.0, "YearsCodePro": "5"}', ('say "Age": 7', "7.0", None, None)),
+            ('{"request_id": "1.5"', (None,) * 4), ("[1.50]", (None,) * 4), (None, (None,) * 4)]
+    log = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "offset long, value string")
+    log = log.selectExpr("'t' AS topic", "0 AS partition", "offset", "value", "current_timestamp() AS timestamp")
+    got = R.decode_requests(log).orderBy("offset").select("request_id", "Age", "Country", "YearsCodePro").collect()
+    assert [tuple(r) for r in got] == [want for _, want in rows]
+    ids = M.request_ids(log.withColumn("value", F.lit('{"request_id": 1.50, "prediction": 2}'))).first()
+    assert (ids.request_id, ids.prediction) == ("1.50", 2.0)
+
+
+def test_scoring_stream_goes_on_after_a_restart(spark, small_dir, tmp_path):
+    from pyspark.ml.regression import LinearRegression
+
+    from paycast.operators.regression import Candidate, fit_pipeline
+    from paycast.plans.survey import clean_rows
+    from paycast.sources.logs import LogLocation, read_log, read_log_stream
+    from paycast.streaming.scoring import ModelInfo, start_scoring
+
+    model = fit_pipeline(clean_rows(spark, small_dir), Candidate(LinearRegression), {"regParam": 0.1})
+    requests = read_log(spark, PM.log_at(small_dir, "request_log"))
+    source, sinks = LogLocation(f"{tmp_path}/requests"), [LogLocation(f"{tmp_path}/{n}") for n in ("predictions", "dead_letters")]
+    seen = 0
+    for part in (0, 1, 2):
+        new = requests.where(F.pmod(F.col("offset"), F.lit(3)) == part)
+        new.write.mode("append").parquet(source.path_or_topic)
+        seen += new.count()
+        stream = [read_log_stream(spark, source, "earliest") for _ in sinks]
+        for query in start_scoring(*stream, model, ModelInfo("m", "v"), *sinks, f"{tmp_path}/checkpoints", available_now=True):
+            query.awaitTermination()
+        logs = [read_log(spark, sink) for sink in sinks]
+        places = logs[0].union(logs[1]).select("partition", "offset")
+        assert places.count() == seen == places.distinct().count() and places.where("offset is null or partition is null").count() == 0
+    dead = {(r.partition, r.offset) for r in logs[1].collect()}
+    assert dead == {(r.partition, r.offset) for r in M.request_ids(requests).where("request_id is null").collect()}
