@@ -176,6 +176,32 @@ def _dekker_split(z: float) -> tuple[float, float]:
     return hi, z - hi
 
 
+def _large_whole_text(x: Column) -> Column:
+    """All digits of a double from 2^63 on, which is a whole number.
+
+    It is a 62-bit number times a power of two.  The number is held in groups of nine digits, lowest
+    first, and doubled up to 30 times at once, with what a group can't hold carried to the next.
+    """
+    power = F.floor(F.log2(x)) - 60
+    number = (x / F.pow(F.lit(2.0), power)).cast("long")
+    groups = F.array(number % 10**9, F.call_function("div", number, F.lit(10**9)) % 10**9, F.call_function("div", number, F.lit(10**18)))
+
+    def times(found: Column, factor: Column) -> Column:
+        none = F.struct(F.lit(0).cast("long").alias("carry"), F.array().cast("array<long>").alias("groups"))
+
+        def step(done: Column, group: Column) -> Column:
+            total = group * factor + done["carry"]
+            return F.struct(F.call_function("div", total, F.lit(10**9)).alias("carry"), F.array_append(done["groups"], total % 10**9).alias("groups"))
+
+        return F.aggregate(found, none, step, lambda done: F.array_append(done["groups"], done["carry"]))
+
+    # The factors 2^30, as often as they fit, and what is left.
+    steps = F.transform(F.sequence(F.lit(0), F.call_function("div", power, F.lit(30))),
+                        lambda i: F.call_function("shiftleft", F.lit(1).cast("long"), F.least(F.lit(30), power - i * 30).cast("int")))
+    groups = F.aggregate(steps, groups, times)
+    return F.ltrim(F.array_join(F.transform(F.reverse(groups), lambda g: F.lpad(g.cast("string"), 9, "0")), ""), F.lit("0"))
+
+
 def fixed_decimal_text(c: Column | str, places: int) -> Column:
     """Decimal text with exactly ``places`` digits after the dot, like ``format(x, '.4f')``.
 
@@ -184,7 +210,7 @@ def fixed_decimal_text(c: Column | str, places: int) -> Column:
     ``10^places`` is taken as a double and its exact error (Dekker's two-product),
     so the rounding decision is exact too.  Negative values, including -0.0, keep
     their sign; NaN and infinities are spelled NaN, inf and -inf.  Magnitudes from
-    2^63 on, which have no fraction, are written by Java's decimal formatting.
+    2^63 on have no fraction, and all their digits are written.
     """
     x = _col(c).cast("double")
     scale = float(10 ** places)
@@ -214,6 +240,6 @@ def fixed_decimal_text(c: Column | str, places: int) -> Column:
         .when(F.isnan(x), F.lit("NaN"))
         .when(x == F.lit(float("inf")), F.lit("inf"))
         .when(x == F.lit(float("-inf")), F.lit("-inf"))
-        .when(F.abs(x) >= F.lit(float(2 ** 63)), F.regexp_replace(F.format_number(x, places), ",", ""))
+        .when(F.abs(x) >= F.lit(float(2 ** 63)), F.concat(sign, _large_whole_text(F.abs(x)), F.lit("." + "0" * places if places else "")))
         .otherwise(F.concat(sign, body))
     )

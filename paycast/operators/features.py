@@ -1,9 +1,9 @@
 """Feature encoders for the clean survey table, fitted without leakage.
 
-:class:`SurveyFeatureEncoder` is a Spark ML ``Estimator``.  Its fit runs a few
-aggregates over the fitting rows only -- category counts, an exact lower
-median, token counts capped per column -- and returns a ``PipelineModel`` made
-purely of built-in stages:
+:class:`SurveyFeatureEncoder` is a Spark ML ``Estimator``.  Its fit counts the
+values of the fitting rows once.  Category order, capped vocabularies and the exact
+lower median follow from these counts, and for cross-validation those of every fold do
+too (:func:`fit_encoders`).  It returns a ``PipelineModel`` made purely of built-in stages:
 
 ``StringIndexerModel`` (7 columns, ``keep``) -> ``OneHotEncoderModel``
 (``keep``: n + 1 slots, unseen and null set slot n) -> ``SQLTransformer``
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from fractions import Fraction
 
+from pyspark import StorageLevel
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import (CountVectorizerModel, OneHotEncoder, RegexTokenizer, SQLTransformer,
                                 StringIndexerModel, VectorAssembler)
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paycast.operators.profiling import rank_tokens
-from paycast.operators.quantiles import discrete_quantiles, numbered
+from paycast.operators.quantiles import numbered, values_at
 from paycast.spec import DEFAULT_SPEC, SurveySpec
 
 
@@ -80,15 +81,6 @@ def vocabularies(df: DataFrame, spec: SurveySpec = DEFAULT_SPEC) -> DataFrame:
     return ranked.withColumnRenamed("count", "occurrences")
 
 
-def exact_median(df: DataFrame, column: str) -> float:
-    """Lower median (position ceil(m/2)) of the non-null values; raises when there are none."""
-    row = discrete_quantiles(df.select(column), column, fractions=(Fraction(1, 2),), names=("p50",),
-                             include_max=False).collect()
-    if not row or row[0]["value"] is None:
-        raise ValueError(f"cannot impute {column}: every value is null")
-    return float(row[0]["value"])
-
-
 def build_encoder_model(spec: SurveySpec, labels: dict[str, list[str]], median: float,
                         vocab: dict[str, list[str]], schema_source: DataFrame) -> PipelineModel:
     """Assemble the fitted encoder stages from learnt labels, median and vocabularies."""
@@ -117,6 +109,57 @@ def build_encoder_model(spec: SurveySpec, labels: dict[str, list[str]], median:
     return PipelineModel(stages=stages)
 
 
+def value_counts(df: DataFrame, spec: SurveySpec = DEFAULT_SPEC, fold: Column | None = None) -> DataFrame:
+    """How often each encoded column holds each value or token in each fold: column_name, value, fold, count."""
+    cells = [F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in (*spec.categorical, spec.numeric)]
+
+    def tokens(c: str) -> Column:
+        found = F.filter(F.split(F.coalesce(F.col(c).cast("string"), F.lit("")), spec.delimiter), lambda t: F.length(t) > 0)
+        return F.transform(found, lambda t: F.struct(F.lit(c).alias("column_name"), t.alias("value")))
+
+    fold = F.lit(None).cast("int") if fold is None else fold.cast("int")
+    values = df.select(fold.alias("fold"), F.inline(F.concat(F.array(*cells), *map(tokens, spec.list_columns))))
+    return values.where("value is not null").groupBy("column_name", "value", "fold").agg(F.count(F.lit(1)).alias("count"))
+
+
+def fit_encoders(df: DataFrame, spec: SurveySpec = DEFAULT_SPEC, fold_col: str | None = None,
+                 folds: int = 0) -> dict[int | None, PipelineModel]:
+    """The encoders fitted on all rows (``None``), and for each fold those fitted on the rows outside it.
+
+    The rows are read once.  What a fold's encoders learn are the counts of all rows less the fold's own.
+    """
+    counts = value_counts(df, spec, F.col(fold_col) if fold_col else None).persist(StorageLevel.MEMORY_AND_DISK)
+    left_out = [None, *range(folds)]
+    each = F.explode(F.array(*(F.lit(f).cast("int") for f in left_out))).alias("left_out")
+    known = (counts.select("*", each).where(~F.equal_null("fold", "left_out") | F.col("left_out").isNull())
+             .groupBy("left_out", "column_name", "value").agg(F.sum("count").alias("count")))
+    caps = dict(spec.multi_valued)
+    try:
+        # Spark's indexer holds all labels of a column in the driver, so they have to come here.
+        labels = (known.where(F.col("column_name").isin(*spec.categorical))
+                  .orderBy("left_out", "column_name", F.desc("count"), "value").select("left_out", "column_name", "value").collect())
+        tokens = known.where(F.col("column_name").isin(*caps)).withColumnRenamed("value", "token")
+        tokens = rank_tokens(tokens, caps, groups=["left_out"]).orderBy("rank").collect()
+        medians = values_at(known.where(F.col("column_name") == spec.numeric), ["left_out"], "value", {"median": Fraction(1, 2)}, "count")
+        medians = {r["left_out"]: r["value"] for r in medians.collect()}
+    finally:
+        counts.unpersist()
+    models = {}
+    for f in left_out:
+        vocab = {c: [r["token"] for r in tokens if (r["left_out"], r["column_name"]) == (f, c)] for c in spec.list_columns}
+        empty = [c for c, v in vocab.items() if not v]
+        if empty:
+            raise ValueError(f"no tokens to learn a vocabulary from in {empty}")
+        if f not in medians:
+            raise ValueError(f"cannot impute {spec.numeric}: every value is null")
+        own: dict[str, list[str]] = {c: [] for c in spec.categorical}
+        for r in labels:
+            if r["left_out"] == f:
+                own[r["column_name"]].append(r["value"])
+        models[f] = build_encoder_model(spec, own, medians[f], vocab, df)
+    return models
+
+
 class SurveyFeatureEncoder(Estimator):
     """Fits all survey encoders on the rows it is given, and nothing else."""
 
@@ -125,18 +168,7 @@ class SurveyFeatureEncoder(Estimator):
         self.spec = spec
 
     def _fit(self, df: DataFrame) -> PipelineModel:
-        spec = self.spec
-        labels: dict[str, list[str]] = {c: [] for c in spec.categorical}
-        for r in category_counts(df, spec).orderBy("column_name", "category_index").collect():
-            labels[r["column_name"]].append(r["value"])
-        vocab: dict[str, list[str]] = {c: [] for c in spec.list_columns}
-        for r in vocabularies(df, spec).orderBy("column_name", "rank").collect():
-            vocab[r["column_name"]].append(r["token"])
-        empty = [c for c, v in vocab.items() if not v]
-        if empty:
-            raise ValueError(f"no tokens to learn a vocabulary from in {empty}")
-        median = exact_median(df, spec.numeric)
-        return build_encoder_model(spec, labels, median, vocab, df)
+        return fit_encoders(df, self.spec)[None]
 
 
 def stored_slots(vector: Column | str) -> tuple[Column, Column]:

@@ -129,18 +129,18 @@ def token_counts(raw: DataFrame, columns: Iterable[str], spec: SurveySpec = DEFA
             .groupBy("column_name", "token").agg(F.count(F.lit(1)).alias("count")))
 
 
-def rank_tokens(counts: DataFrame, caps: dict[str, int], count_col: str = "count") -> DataFrame:
-    """Top tokens per column by count descending, then token by code point; rank from 1.
+def rank_tokens(counts: DataFrame, caps: dict[str, int], count_col: str = "count", groups: Sequence[str] = ()) -> DataFrame:
+    """Top tokens per column (and further ``groups``) by count descending, then token by code point; rank from 1.
 
     The row-number filter becomes a per-partition group limit before the
     shuffle, so only the top tokens of each task travel.
     """
-    w = Window.partitionBy("column_name").orderBy(F.col(count_col).desc(), F.col("token").asc())
+    w = Window.partitionBy(*groups, "column_name").orderBy(F.col(count_col).desc(), F.col("token").asc())
     cap_map = F.create_map(*[x for c, n in caps.items() for x in (F.lit(c), F.lit(int(n)))])
     ranked = counts.withColumn("rank", F.row_number().over(w))
     return (ranked.where(F.col("rank") <= F.lit(max(caps.values())))
             .where(F.col("rank") <= cap_map[F.col("column_name")])
-            .select("column_name", F.col("rank").cast("int"), "token", F.col(count_col).cast("long")))
+            .select(*groups, "column_name", F.col("rank").cast("int"), "token", F.col(count_col).cast("long")))
 
 
 def top_values(raw: DataFrame, caps: Sequence[tuple[str, int]] = TOP_VALUE_COLUMNS,

@@ -33,11 +33,14 @@ def _same(left: str, right: str, columns: list[str]) -> Column:
     return F.expr(" and ".join(f"{left}.`{c}` <=> {right}.`{c}`" for c in columns))
 
 
-def values_at(df: DataFrame, groups: list[str], value: str, fractions: dict[str, Fraction]) -> DataFrame:
-    """Per group (null is one) and named fraction: the groups, ``_n`` values in it, ``stat`` and the exact ``value``."""
+def values_at(df: DataFrame, groups: list[str], value: str, fractions: dict[str, Fraction], count: str | None = None) -> DataFrame:
+    """Per group (null is one) and named fraction: the groups, ``_n`` values in it, ``stat`` and the exact ``value``.
+
+    With ``count``, a row stands for so many equal values.
+    """
     checkpoint_root(df.sparkSession)
-    counted = (df.select(*groups, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-               .groupBy(*groups, "_v").agg(F.count(F.lit(1)).alias("_c")))
+    counted = (df.select(*groups, F.col(value).cast("double").alias("_v"), (F.col(count) if count else F.lit(1)).alias("_c"))
+               .where(F.col("_v").isNotNull()).groupBy(*groups, "_v").agg(F.sum("_c").alias("_c")))
     placed = counted.repartitionByRange(*groups, "_v").withColumn("_part", F.spark_partition_id()).checkpoint()
     whole = Window.partitionBy(*groups)
     totals = placed.groupBy(*groups, "_part").agg(F.sum("_c").alias("_in"))
@@ -74,13 +77,13 @@ def numbered(df: DataFrame, groups: list[str], order: list[Column], name: str) -
 
 
 def discrete_quantiles(values: DataFrame, column: str, fractions=STAT_FRACTIONS,
-                       names=STAT_NAMES, include_max: bool = True) -> DataFrame:
+                       names=STAT_NAMES, include_max: bool = True, count: str | None = None) -> DataFrame:
     """Exact discrete quantiles of ``column`` as ``(stat, value)`` rows; nulls ignored.
 
-    All values null (or no rows) gives every stat null.
+    All values null (or no rows) gives every stat null.  With ``count``, a row stands for so many equal values.
     """
     wanted = dict(zip(names, fractions, strict=True)) | ({"max": Fraction(1)} if include_max else {})
-    found = values_at(values, [], column, wanted).select("stat", "value")
+    found = values_at(values, [], column, wanted, count).select("stat", "value")
     stats = values.sparkSession.createDataFrame([(name,) for name in wanted], "stat string")
     return stats.join(F.broadcast(found), "stat", "left")  # one row for each name at most
 

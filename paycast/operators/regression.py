@@ -3,9 +3,9 @@
 Models learn ``log_label`` (log1p of pay) from the assembled ``features``;
 predictions go back to dollars with ``exp(p) - 1``.  Cross-validation refits
 the feature encoders inside every fold, so held-out rows never shape the
-categories, vocabularies or median their own fold is scored with.  Encoders
-are fitted once per fold and shared by all grid points of that fold; the grid
-points of a fold are fitted concurrently (Spark runs the jobs side by side).
+categories, vocabularies or median their own fold is scored with.  The
+encoders of all folds follow from one count of the training rows and are shared by all grid
+points; the grid points of a fold are fitted concurrently (Spark runs the jobs side by side).
 
 Metrics are plain DataFrame aggregates (one pass, map-side combined); only
 one row per split reaches the driver.
@@ -22,14 +22,14 @@ from itertools import product
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.evaluation import Evaluator, RegressionEvaluator
 from pyspark.ml.regression import (DecisionTreeRegressor, GBTRegressor, LinearRegression,
                                    RandomForestRegressor)
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paycast.functions.columns import invert_log1p
-from paycast.operators.features import SurveyFeatureEncoder
+from paycast.operators.features import SurveyFeatureEncoder, fit_encoders
 from paycast.spec import DEFAULT_SPEC, SurveySpec
 
 FEATURES = "features"
@@ -48,6 +48,10 @@ class Candidate:
     estimator: Callable
     grid: tuple[dict, ...] = ({},)
 
+    def __post_init__(self):
+        # An empty grid is one point, the estimator's own settings.
+        object.__setattr__(self, "grid", tuple(self.grid) or ({},))
+
     @property
     def name(self) -> str:
         return self.estimator.__name__
@@ -90,9 +94,13 @@ def original_scale(log_prediction: Column | str) -> Column:
     return invert_log1p(log_prediction)
 
 
-def fit_pipeline(rows: DataFrame, cand: Candidate, params: dict, spec: SurveySpec = DEFAULT_SPEC) -> PipelineModel:
-    """Encoders and regressor fitted on ``rows`` only, as one flat PipelineModel of built-in stages."""
-    encoder = SurveyFeatureEncoder(spec).fit(rows)
+def fit_pipeline(rows: DataFrame, cand: Candidate, params: dict, spec: SurveySpec = DEFAULT_SPEC,
+                 encoder: PipelineModel | None = None) -> PipelineModel:
+    """Encoders and regressor fitted on ``rows`` only, as one flat PipelineModel of built-in stages.
+
+    ``encoder`` saves a pass where the encoders of these rows are known already.
+    """
+    encoder = encoder or SurveyFeatureEncoder(spec).fit(rows)
     encoded = encoder.transform(rows).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = cand.regressor(params, spec).fit(encoded)
@@ -136,20 +144,29 @@ def metrics_row(df: DataFrame, label: str, prediction: str) -> dict:
     return r[0].asDict()
 
 
+def evaluator_of(metric: str | Evaluator, spec: SurveySpec = DEFAULT_SPEC) -> Evaluator:
+    """The caller's own evaluator of ``log_label`` and ``log_prediction``, or Spark's for a metric it knows by name."""
+    if isinstance(metric, Evaluator):
+        return metric
+    return RegressionEvaluator(labelCol=spec.log_label, predictionCol=LOG_PREDICTION, metricName=metric)
+
+
 def cross_validate(train: DataFrame, cand: Candidate, fold_col: str = "fold", k: int = FOLDS,
-                   spec: SurveySpec = DEFAULT_SPEC, parallelism: int = PARALLELISM,
-                   metric: str = "rmse") -> list[tuple[dict, float]]:
-    """Average held-out metric (RMSE of the log label unless another is named) of every grid point over the k folds.
+                   spec: SurveySpec = DEFAULT_SPEC, parallelism: int = PARALLELISM, metric: str | Evaluator = "rmse",
+                   encoders: dict[int | None, PipelineModel] | None = None) -> list[tuple[dict, float]]:
+    """Average held-out metric (RMSE of the log label unless another is given) of every grid point over the k folds.
 
-    For each fold the encoders are fitted on the other folds only; the grid
+    For each fold the encoders are fitted on the other folds only, all of them from one
+    count of the rows (``encoders``, if the caller has them already); the grid
     points are then fitted on the same encoded rows, concurrently.
     """
-    evaluator = RegressionEvaluator(labelCol=spec.log_label, predictionCol=LOG_PREDICTION, metricName=metric)
+    evaluator = evaluator_of(metric, spec)
+    encoders = encoders or fit_encoders(train, spec, fold_col, k)
     totals = [0.0] * len(cand.grid)
     for f in range(k):
         fit_rows = train.where(F.col(fold_col) != f)
         held_out = train.where(F.col(fold_col) == f)
-        encoder = SurveyFeatureEncoder(spec).fit(fit_rows)
+        encoder = encoders[f]
         fit_enc = encoder.transform(fit_rows).persist(StorageLevel.MEMORY_AND_DISK)
         held_enc = encoder.transform(held_out).persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -167,23 +184,25 @@ def cross_validate(train: DataFrame, cand: Candidate, fold_col: str = "fold", k:
     return [(params, total / k) for params, total in zip(cand.grid, totals)]
 
 
-def best_of(results: list[tuple[dict, float]], metric: str = "rmse") -> int:
+def best_of(results: list[tuple[dict, float]], metric: str | Evaluator = "rmse") -> int:
     """Index of the best average metric; the earliest grid point wins ties."""
-    sign = -1 if RegressionEvaluator(metricName=metric).isLargerBetter() else 1
+    sign = -1 if evaluator_of(metric).isLargerBetter() else 1
     return min(range(len(results)), key=lambda i: sign * results[i][1])
 
 
 def tune(train: DataFrame, validation: DataFrame, cand: Candidate, spec: SurveySpec = DEFAULT_SPEC,
-         fold_col: str = "fold", k: int = FOLDS, metric: str = "rmse") -> dict:
+         fold_col: str = "fold", k: int = FOLDS, metric: str | Evaluator = "rmse",
+         encoders: dict[int | None, PipelineModel] | None = None) -> dict:
     """Cross-validate on train, refit the best point on all train rows, score validation in dollars.
 
     Returns the leaderboard entry (with ``grid`` results and the fitted model).
     """
     start = time.perf_counter()
-    results = cross_validate(train, cand, fold_col, k, spec, metric=metric)
+    encoders = encoders or fit_encoders(train, spec, fold_col, k)
+    results = cross_validate(train, cand, fold_col, k, spec, metric=metric, encoders=encoders)
     best = best_of(results, metric)
     params = cand.grid[best]
-    model = fit_pipeline(train, cand, params, spec)
+    model = fit_pipeline(train, cand, params, spec, encoders[None])
     scored = score(model, validation, [spec.label])
     m = metrics_row(scored, spec.label, PREDICTION)
     return {

@@ -12,6 +12,7 @@ import json
 import uuid
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.evaluation import Evaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 from paycast.functions.codec import decode_json
 from paycast.functions.columns import unit_hash
 from paycast.operators import cleaning, regression as RG, reports, splitting
+from paycast.operators.features import fit_encoders
 from paycast.operators.quantiles import numbered
 from paycast.plans.messages import decode_events, log_at, tuning_results
 from paycast.plans.survey import SPEC, SURVEY, survey
@@ -77,15 +79,17 @@ def final_fit(prepared: DataFrame, name: str, params: dict) -> tuple[PipelineMod
 def run_training(spark: SparkSession, data_dir: str) -> str:
     """Clean, split, tune the four candidates, compare with the mean baseline, select, refit, store.
 
-    Writes the model, the card, the test metrics, the comparison report and the
-    leaderboard to a new folder and returns it.  Only then is the run entered
+    Writes the clean rows as the fitted model scores them before it is saved, then the model,
+    the card, the test metrics, the comparison report and the leaderboard to a new folder
+    and returns it.  Only then is the run entered
     in the list of finished runs, so one that breaks off leaves the last in use.
     """
     home = f"{model_home(spark, data_dir)}/{uuid.uuid4().hex}"
     work = fresh_dir(spark, "training_run")
     prepared = prepare(survey(spark, data_dir), work)
     train, validation, _ = parts(prepared)
-    entries = [RG.tune(train, validation, cand, SPEC) for cand in RG.CANDIDATES]
+    encoders = fit_encoders(train, SPEC, "fold", RG.FOLDS)
+    entries = [RG.tune(train, validation, cand, SPEC, encoders=encoders) for cand in RG.CANDIDATES]
     board = spark.createDataFrame(
         [(1, i + 1, e["model_name"], e["best_params"], e["validation_rmse"], e["validation_mae"],
           e["validation_r2"], e["tuning_seconds"]) for i, e in enumerate(entries)],
@@ -97,6 +101,8 @@ def run_training(spark: SparkSession, data_dir: str) -> str:
     model, test = final_fit(prepared, chosen["model_name"], chosen["params"])
     baseline = RG.mean_baseline(train, validation, SPEC).collect()[0]
 
+    before = RG.score(model, prepared, prepared.columns).drop(RG.LOG_PREDICTION)
+    before.withColumnRenamed(RG.PREDICTION, "prediction_before").write.parquet(f"{home}/scored_unsaved")
     store.save_pipeline(model, f"{home}/pipeline")
     store.write_card(spark, {
         "selected_model": chosen["model_name"], "selection_metric": SELECTION_METRIC,
@@ -153,9 +159,10 @@ def candidate_grid(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Cross-validated log-RMSE of every grid point of one candidate, best point marked and refitted."""
     train, _, _ = parts(_prepared(spark, data_dir, name))
     cand = RG.candidate(name)
-    results = RG.cross_validate(train, cand)
+    encoders = fit_encoders(train, SPEC, "fold", RG.FOLDS)
+    results = RG.cross_validate(train, cand, encoders=encoders)
     best = RG.best_of(results)
-    RG.fit_pipeline(train, cand, cand.grid[best], SPEC)
+    RG.fit_pipeline(train, cand, cand.grid[best], SPEC, encoders[None])
     rows = [(name, cand.params_json(p), float(r), i == best) for i, (p, r) in enumerate(results)]
     return spark.createDataFrame(rows, "model_name string, params string, avg_rmse double, is_best boolean")
 
@@ -194,22 +201,29 @@ def tune_candidate(spark: SparkSession, data_dir: str, name: str = "LinearRegres
         "validation_r2 double, tuning_seconds double")
 
 
-def tune_model(train: DataFrame, cand: RG.Candidate, metric: str, call: str) -> DataFrame:
-    """The average held-out metric of each grid point of any regressor; the best point is refitted on all rows."""
-    results = RG.cross_validate(train, cand, metric=metric)
+def tune_model(train: DataFrame, cand: RG.Candidate, metric: str | Evaluator, call: str,
+               encoders: dict[int | None, PipelineModel] | None = None) -> DataFrame:
+    """The average held-out metric of each grid point of any regressor; the best point is refitted on all rows.
+
+    ``metric`` is a name that Spark's regression evaluator knows, or the caller's own evaluator.
+    """
+    encoders = encoders or fit_encoders(train, SPEC, "fold", RG.FOLDS)
+    results = RG.cross_validate(train, cand, metric=metric, encoders=encoders)
     best = RG.best_of(results, metric)
-    RG.fit_pipeline(train, cand, cand.grid[best], SPEC)
+    RG.fit_pipeline(train, cand, cand.grid[best], SPEC, encoders[None])
+    named = metric if isinstance(metric, str) else type(metric).__name__
     return train.sparkSession.createDataFrame(
-        [(call, cand.params_json(p), metric, float(v), i == best) for i, (p, v) in enumerate(results)],
+        [(call, cand.params_json(p), named, float(v), i == best) for i, (p, v) in enumerate(results)],
         "call string, params string, metric string, avg_metric double, is_best boolean")
 
 
 def tune_custom_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two regressors outside the standard candidates, each tuned by a grid and metric of its own."""
     train, _, _ = parts(_prepared(spark, data_dir, "tune_custom_model"))
-    plain = tune_model(train, RG.Candidate(LinearRegression), "rmse", "plain")
+    encoders = fit_encoders(train, SPEC, "fold", RG.FOLDS)
+    plain = tune_model(train, RG.Candidate(LinearRegression, ()), "rmse", "plain", encoders)
     glm = RG.Candidate(GeneralizedLinearRegression, tuple({"regParam": r} for r in (0.01, 0.1, 1.0)))
-    return plain.unionByName(tune_model(train, glm, "r2", "glm"))
+    return plain.unionByName(tune_model(train, glm, "r2", "glm", encoders))
 
 
 def train_final_model(spark: SparkSession, data_dir: str, name: str | None = None,
@@ -313,19 +327,10 @@ def model_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predictions of a model just fitted, before its first save, and after a save (overwriting) and reload.
-
-    The model is the selected one, refitted with its chosen parameters; each row
-    is scored with both in one pass.
-    """
-    card = stored_model(spark, data_dir)[1]
-    clean = _clean(spark, data_dir).checkpoint()
-    model = RG.fit_pipeline(clean, RG.candidate(card["selected_model"]), json.loads(card["best_parameters"]), SPEC)
-    path = fresh_dir(spark, "model_save_load")
-    store.save_pipeline(model, path)
-    reloaded = store.load_pipeline(path)
-    before = RG.score(model, clean, clean.columns).withColumnRenamed(RG.PREDICTION, "prediction_before").drop(RG.LOG_PREDICTION)
-    return RG.score(reloaded, before, [KEY, "prediction_before"]).select(
+    """Predictions for all clean rows by the model of the training run before it was saved, and as reloaded."""
+    home = trained_home(spark, data_dir)
+    before = spark.read.parquet(f"{home}/scored_unsaved")
+    return RG.score(store.load_pipeline(f"{home}/pipeline"), before, [KEY, "prediction_before"]).select(
         KEY, "prediction_before", F.col(RG.PREDICTION).alias("prediction_after"))
 
 

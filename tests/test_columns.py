@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -69,7 +70,9 @@ def test_fixed_decimal_text_rounds_exact_binary_value(spark):
     rng = random.Random(7)
     xs = [rng.uniform(-1e6, 1e6) for _ in range(2000)] + [0.5, 1.5, 2.5, -0.00005, 0.125, -0.0, 1e-9,
                                                            0.0, 123456.78125, float("nan")]
-    for places in (2, 4, 6):
+    xs += [2.0**62, 2.0**63, -(2.0**63), 1.2345678901234567e25, -1e300, sys.float_info.max]
+    xs += [math.ldexp(rng.uniform(-1, 1), rng.randint(55, 1024)) for _ in range(300)]
+    for places in (0, 2, 4, 6):
         got = values(spark, xs, lambda c: C.fixed_decimal_text(c, places), "double")
         for x, g in zip(xs, got):
             want = "NaN" if math.isnan(x) else format(x, f".{places}f")

@@ -8,6 +8,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -65,6 +66,8 @@ def test_batch_score_transform(spark, small_dir, home):
 def test_model_save_load_is_exact(spark, small_dir, home):
     rows = PMOD.model_save_load(spark, small_dir).collect()
     assert rows and all(r.prediction_before == r.prediction_after for r in rows)
+    scored = {r.ResponseId: r.prediction for r in PMOD.batch_score(spark, small_dir).collect()}
+    assert {r.ResponseId: r.prediction_before for r in rows} == scored
 
 
 def test_regression_metrics_match_formulas(spark, small_dir, home):
@@ -123,6 +126,46 @@ def test_cross_validate_marks_one_best(spark, small_dir):
     assert all(r.avg_rmse >= 0 for r in rows) and best.avg_rmse == min(r.avg_rmse for r in rows)
 
 
+def test_encoders_of_all_folds_follow_from_one_count(spark, small_dir):
+    from paycast.operators import splitting
+    from paycast.operators.features import SurveyFeatureEncoder, fit_encoders
+    from paycast.plans.survey import clean_rows
+
+    rows = splitting.kfold_assign(clean_rows(spark, small_dir), 3, 42)
+
+    def learned(model):
+        return [getattr(s, "labels", None) or getattr(s, "vocabulary", None) or getattr(s, "getStatement", str)() for s in model.stages
+                if type(s).__name__ in ("StringIndexerModel", "CountVectorizerModel", "SQLTransformer")]
+
+    models = fit_encoders(rows, fold_col="fold", folds=3)
+    clean = rows.collect()
+    for f, model in models.items():
+        own = rows if f is None else rows.where(F.col("fold") != f)
+        assert learned(model) == learned(SurveyFeatureEncoder().fit(own))
+        kept = [r for r in clean if f is None or r.fold != f]
+        countries = Counter(r.Country for r in kept)
+        assert list(model.stages[0].labels) == sorted(countries, key=lambda c: (-countries[c], c))
+        years = sorted(r.YearsCodeProNumeric for r in kept if r.YearsCodeProNumeric is not None)
+        assert f"'{years[(len(years) - 1) // 2]!r}'" in learned(model)[7]
+
+
+@pytest.mark.parametrize("job, name", [
+    (PMOD.decision_tree_regression, "DecisionTreeRegressor"), (PMOD.random_forest_regression, "RandomForestRegressor"),
+    (PMOD.gbt_regression, "GBTRegressor")])
+def test_tree_grids_mark_one_best(spark, small_dir, job, name):
+    rows = job(spark, small_dir).collect()
+    assert [json.loads(r.params) for r in rows] == list(RG.candidate(name).grid) and {r.model_name for r in rows} == {name}
+    assert [r.is_best for r in rows].index(True) == min(range(len(rows)), key=lambda i: rows[i].avg_rmse)
+    assert sum(r.is_best for r in rows) == 1 and all(r.avg_rmse > 0 for r in rows)
+
+
+def test_tune_candidate(spark, small_dir, board):
+    row = PMOD.tune_candidate(spark, small_dir).collect()[0]
+    same = next(r for r in board if r["model_name"] == "LinearRegression")
+    assert row.model_name == "LinearRegression" and row.best_params == same["best_params"] and row.tuning_seconds > 0
+    assert row.validation_rmse == pytest.approx(same["validation_rmse"]) and row.validation_mae == pytest.approx(same["validation_mae"])
+
+
 def test_cross_validation_folds_do_not_leak(spark, small_dir):
     """Changing held-out rows never changes the fit of the other folds' encoders."""
     from paycast.operators.features import SurveyFeatureEncoder
@@ -172,7 +215,7 @@ def test_train_final_model_laws(spark, small_dir, home):
 
 
 def test_a_run_that_breaks_off_leaves_the_last_model(spark, small_dir, home, monkeypatch):
-    def broken(*_):
+    def broken(*_, **__):
         raise RuntimeError("stopped for the test")
 
     monkeypatch.setattr(PMOD.RG, "tune", broken)

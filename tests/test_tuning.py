@@ -105,7 +105,9 @@ def test_cardinality_approx_within_five_percent(spark, sf_dir):
 
 
 def test_a_callers_own_estimator_grid_and_metric(spark, small_dir):
+    from pyspark.ml.evaluation import Evaluator
     from pyspark.ml.regression import LinearRegression
+    from pyspark.sql import functions as F
 
     from paycast.operators import regression
     from paycast.plans import models
@@ -114,5 +116,17 @@ def test_a_callers_own_estimator_grid_and_metric(spark, small_dir):
     entry = regression.tune(train, validation, regression.Candidate(LinearRegression), metric="r2")
     assert (entry["model_name"], entry["best_params"]) == ("LinearRegression", "{}")
     assert regression.best_of([({}, 0.1), ({}, 0.4), ({}, 0.4)], "r2") == 1
+
+    class LargestError(Evaluator):
+        """A metric that Spark doesn't know."""
+
+        def _evaluate(self, rows):
+            return rows.agg(F.max(F.abs(F.col("log_label") - F.col("log_prediction")))).first()[0]
+
+        def isLargerBetter(self):
+            return False
+
+    found = models.tune_model(train, regression.Candidate(LinearRegression, ()), LargestError(), "own").collect()
+    assert [(r.params, r.metric, r.is_best) for r in found] == [("{}", "LargestError", True)] and found[0].avg_metric > entry["grid"][0][1]
     trees = regression.candidate("RandomForestRegressor").regressor({"numTrees": 3})
     assert trees.getSeed() == regression.SEED
