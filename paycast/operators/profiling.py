@@ -1,30 +1,27 @@
 """Profile a raw survey table: shape, pay columns, missing values, cardinalities, tokens, quantiles.
 
-Each summary is one aggregate over the table (map-side combined), so profiling
-a wide table takes a handful of scans instead of one action per column.
+Each summary is one aggregate over the table (map-side combined); the whole profile
+reads it once, into counts of its values.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from paycast.functions import columns as C
 from paycast.operators.cleaning import with_label
 from paycast.operators.quantiles import discrete_quantiles, approx_quantiles
 from paycast.spec import DEFAULT_SPEC, SurveySpec
+from paycast.workspace import checkpoint_root
 
 # Columns profiled for distinct raw values.
 CARDINALITY_COLUMNS = ("Country", "Age", "EdLevel", "Employment", "RemoteWork", "DevType", "OrgSize", "Industry")
 # Technology columns and how many top tokens the profile lists for each.
 TOP_VALUE_COLUMNS = (("LanguageHaveWorkedWith", 20), ("DatabaseHaveWorkedWith", 15), ("PlatformHaveWorkedWith", 15))
 
-REPORT_SCHEMA = "section string, column_name string, item string, value double"
-
 
 def missing_flags(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC,
                   columns: Sequence[str] | None = None) -> DataFrame:
@@ -166,42 +163,68 @@ def quantile_summary_approx(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC,
     return approx_quantiles(raw_pay_values(raw, spec), spec.label, accuracy=accuracy)
 
 
+def profile_counts(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC, cardinality_columns: Sequence[str] = CARDINALITY_COLUMNS,
+                   top: Sequence[tuple[str, int]] = TOP_VALUE_COLUMNS) -> DataFrame:
+    """How often each profiled column holds each value, and each top-value column each token: part, column_name, value, count.
+
+    Columns whose distinct values no section asks for only tell missing from filled cells.
+    """
+    whole = {*cardinality_columns, spec.target}
+    cells = []
+    for c in dict.fromkeys([*spec.modelling_columns, *cardinality_columns]):
+        value = F.col(c).cast("string")
+        value = value if c in whole else F.when(~C.is_missing(value, spec.missing_markers), F.lit("filled"))
+        cells.append(F.struct(F.lit("cell").alias("part"), F.lit(c).alias("column_name"), value.alias("value")))
+
+    def tokens(c: str) -> Column:
+        cell = C.nullify(F.col(c).cast("string"), spec.missing_markers)
+        found = F.filter(F.split(F.coalesce(cell, F.lit("")), spec.delimiter), lambda t: ~C.is_missing(t, spec.missing_markers))
+        return F.transform(found, lambda t: F.struct(F.lit("token").alias("part"), F.lit(c).alias("column_name"), t.alias("value")))
+
+    values = raw.select(F.inline(F.concat(F.array(*cells), *(tokens(c) for c, _ in top))))
+    return values.groupBy("part", "column_name", "value").agg(F.count(F.lit(1)).alias("count"))
+
+
 def survey_profile(raw: DataFrame, spec: SurveySpec = DEFAULT_SPEC,
                    cardinality_columns: Sequence[str] = CARDINALITY_COLUMNS,
                    top: Sequence[tuple[str, int]] = TOP_VALUE_COLUMNS) -> DataFrame:
     """The whole profile as long rows ``(section, column_name, item, value)``.
 
-    Shape, missing values and cardinalities come from one aggregate pass;
-    tokens and quantiles take their own passes.  Raises when the target is absent.
+    The table is read once, into counts of its values, and every section follows from
+    those.  Raises when the target is absent.
     """
     require_target(raw, spec)
-    spark = raw.sparkSession
-    audit = target_audit(raw, spec)
-    shape = audit.select(F.inline(F.array(*[
-        F.struct(F.lit("shape").alias("section"), F.lit("").alias("column_name"), F.lit(item).alias("item"),
-                 F.col(src).cast("double").alias("value"))
-        for item, src in (("row_count", "row_count"), ("column_count", "column_count"),
-                          ("rows_with_target_present", "rows_with_target"),
-                          ("rows_with_target_missing", "rows_without_target"))
-    ])))
-    present = set(raw.columns)
-    targets = spark.createDataFrame(
-        [("target_columns", c, "present", 1.0 if c in present else 0.0) for c in spec.target_candidates],
-        REPORT_SCHEMA)
-    missing = missing_summary(raw, spec).select(F.inline(F.array(
-        F.struct(F.lit("missing").alias("section"), F.col("column_name"), F.lit("missing_count").alias("item"),
-                 F.col("missing_count").cast("double").alias("value")),
-        F.struct(F.lit("missing").alias("section"), F.col("column_name"), F.lit("missing_percentage").alias("item"),
-                 F.col("missing_percentage").alias("value")),
-    )))
-    cardinality = cardinality_summary(raw, cardinality_columns).select(
-        F.lit("cardinality").alias("section"), "column_name", F.lit("distinct").alias("item"),
-        F.col("distinct_values").cast("double").alias("value"))
-    tops = top_values(raw, top, spec).select(
-        F.lit("top_values").alias("section"), "column_name", F.col("token").alias("item"),
-        F.col("count").cast("double").alias("value"))
-    quants = quantile_summary(raw, spec).select(
-        F.lit("quantiles").alias("section"), F.lit(spec.target).alias("column_name"),
-        F.col("stat").alias("item"), "value")
-    return shape.unionByName(targets).unionByName(missing).unionByName(cardinality) \
-        .unionByName(tops).unionByName(quants)
+    checkpoint_root(raw.sparkSession)
+    counts = profile_counts(raw, spec, cardinality_columns, top).checkpoint()
+    modelling, present = list(spec.modelling_columns), set(raw.columns)
+    missing, cell = C.is_missing("value", spec.missing_markers), F.col("part") == "cell"
+
+    def rows(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("count"))), F.lit(0))
+
+    totals = counts.where(cell).agg(
+        rows(F.col("column_name") == spec.target).alias("rows"),
+        *(rows((F.col("column_name") == c) & missing).alias(f"missing_{c}") for c in modelling),
+        *(F.count_if(F.col("column_name") == c).alias(f"distinct_{c}") for c in cardinality_columns))
+
+    def entry(section: str, column: str, item: str, value: Column) -> Column:
+        return F.struct(F.lit(section).alias("section"), F.lit(column).alias("column_name"), F.lit(item).alias("item"),
+                        value.cast("double").alias("value"))
+
+    without = F.col(f"missing_{spec.target}")
+    entries = [entry("shape", "", "row_count", F.col("rows")), entry("shape", "", "column_count", F.lit(len(raw.columns))),
+               entry("shape", "", "rows_with_target_present", F.col("rows") - without),
+               entry("shape", "", "rows_with_target_missing", without)]
+    entries += [entry("target_columns", c, "present", F.lit(c in present).cast("int")) for c in spec.target_candidates]
+    for c in modelling:
+        entries += [entry("missing", c, "missing_count", F.col(f"missing_{c}")),
+                    entry("missing", c, "missing_percentage", C.round_half_up_percent(F.col(f"missing_{c}"), F.col("rows")))]
+    entries += [entry("cardinality", c, "distinct", F.col(f"distinct_{c}")) for c in cardinality_columns]
+
+    tokens = counts.where(F.col("part") == "token").withColumnRenamed("value", "token")
+    tops = rank_tokens(tokens, dict(top)).select(
+        F.lit("top_values").alias("section"), "column_name", F.col("token").alias("item"), F.col("count").cast("double").alias("value"))
+    pay = counts.where(cell & (F.col("column_name") == spec.target)).select(C.parse_amount("value").alias(spec.label), "count")
+    quants = discrete_quantiles(pay, spec.label, count="count").select(
+        F.lit("quantiles").alias("section"), F.lit(spec.target).alias("column_name"), F.col("stat").alias("item"), "value")
+    return totals.select(F.inline(F.array(*entries))).unionByName(tops).unionByName(quants)

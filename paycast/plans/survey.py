@@ -198,10 +198,9 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.token_counts(survey(spark, data_dir), SPEC.list_columns, SPEC)
 
 
-def survey_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the survey, write it as JSON plus the missing section as one CSV, return the rows."""
-    raw = survey(spark, data_dir)
-    out = fresh_dir(spark, "survey_profile")
+def write_profile(raw: DataFrame, out: str) -> DataFrame:
+    """Profile a survey table; write the report as JSON and its missing section as one CSV under ``out``, return the rows."""
+    spark = raw.sparkSession
     profiling.survey_profile(raw, SPEC).write.mode("overwrite").parquet(f"{out}/rows")
     report = spark.read.parquet(f"{out}/rows")
     nested = report.groupBy("section").agg(
@@ -216,6 +215,11 @@ def survey_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return report
 
 
+def survey_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written profile of the survey."""
+    return write_profile(survey(spark, data_dir), fresh_dir(spark, "survey_profile"))
+
+
 def split_dataset(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     return splitting.split_dataset(clean_rows(spark, data_dir), seed, SPEC).select(SPEC.key, "split")
 
