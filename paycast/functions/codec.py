@@ -22,32 +22,28 @@ def as_text(c: Column | str) -> Column:
     return c.cast("string")
 
 
-# A number as the JSON reader writes it when a text field holds one.
-_NUMBER = r"^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z"
+# A text field's value as the JSON text spells it.  The reader turns numbers into its own
+# spelling, so only for such values what the text gives the field is sought there: the value itself
+# in quotes, or the last number of equal size.  \x27 is a single quote.
+_AS_SPELLED = r"""
+    if(found.`{name}` rlike r'^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z',
+       transform(array(regexp_extract_all({text}, r'(?<!\\)(["\x27])\Q{name}\E\1\s*:\s*(["\x27]?-?[0-9][0-9.eE+-]*["\x27]?)', 2)), given ->
+           if(exists(given, g -> length(g) = length(found.`{name}`) + 2 and substring(g, 2, length(g) - 2) = found.`{name}`), found.`{name}`,
+              coalesce(try_element_at(filter(given, g -> try_cast(g as double) = try_cast(found.`{name}` as double)), -1), found.`{name}`)))[0],
+       found.`{name}`)"""
 
 
-def _as_spelled(text: Column, name: str, value: Column) -> Column:
-    """A text field's value; where it is a number, its literal in the JSON text.
+def decode_json(column: str, schema: T.StructType) -> Column:
+    """A struct of ``schema`` decoded from the column's JSON text, binary or not (permissive).
 
-    The reader turns numbers into its own spelling, so what the text gives the field is sought
-    there, only for such values: the value itself in quotes, or the last number of equal size.
+    It is one SQL expression, with the text parsed once and not for every field.
     """
-    given = F.regexp_extract_all(text, F.lit(rf"""(?<!\\)(["'])\Q{name}\E\1\s*:\s*(["']?-?[0-9][0-9.eE+-]*["']?)"""), F.lit(2))
-    equal = F.filter(given, lambda found: found.try_cast("double") == value.try_cast("double"))
-    quoted = F.exists(given, lambda found: found.isin(F.concat(F.lit('"'), value, F.lit('"')), F.concat(F.lit("'"), value, F.lit("'"))))
-    return F.when(value.rlike(_NUMBER) & ~quoted, F.coalesce(F.try_element_at(equal, F.lit(-1)), value)).otherwise(value)
-
-
-def decode_json(text: Column, schema: T.StructType) -> Column:
-    """A struct of ``schema`` decoded from JSON text (permissive)."""
-    decoded = F.from_json(text, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "true"})
-
-    def fields(found: Column) -> Column:
-        return F.struct(*((_as_spelled(text, f.name, found[f.name]) if isinstance(f.dataType, T.StringType)
-                           else found[f.name]).alias(f.name) for f in schema))
-
-    # Through an array of one, so that the text is parsed once, not for every field.
-    return F.transform(F.array(decoded), fields)[0]
+    text = f"cast(`{column}` as string)"
+    fields = ", ".join(f"{_AS_SPELLED.format(name=f.name, text=text) if isinstance(f.dataType, T.StringType) else f'found.`{f.name}`'} as `{f.name}`"
+                       for f in schema)
+    kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+    return F.expr(f"transform(array(from_json({text}, '{kinds}', map('mode', 'PERMISSIVE', 'allowSingleQuotes', 'true'))), "
+                  f"found -> struct({fields}))[0]")
 
 
 def json_body(*fields: str) -> Column:

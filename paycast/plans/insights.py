@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paycast.functions import columns as C
-from paycast.functions.codec import as_text
 from paycast.operators import messages as M
 from paycast.operators.quantiles import grouped_lower_median, values_at
 from paycast.operators.splitting import split_dataset
@@ -59,7 +58,7 @@ def request_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint_root(spark)
 
     def times(log: str, name: str) -> DataFrame:
-        request_id = M.decoded_id(as_text("value"))
+        request_id = M.decoded_id()
         return read_log(spark, log_at(data_dir, log)).select(request_id.alias("request_id"), F.unix_micros("timestamp").alias(name))
 
     both = times("request_log", "asked").unionByName(times("prediction_log", "answered"), allowMissingColumns=True)

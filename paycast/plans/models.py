@@ -376,4 +376,4 @@ def stream_scoring_job(spark: SparkSession, data_dir: str, available_now: bool =
     for q in queries:
         q.awaitTermination()
     published = spark.read.parquet(preds_to.path_or_topic)
-    return published.select(decode_json(F.col("value").cast("string"), PREDICTION_SCHEMA).alias("p")).select("p.*")
+    return published.select(decode_json("value", PREDICTION_SCHEMA).alias("p")).select("p.*")

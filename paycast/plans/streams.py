@@ -60,7 +60,7 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
              .trigger(availableNow=True).start(sink.path_or_topic))
     query.awaitTermination()
     published = spark.read.parquet(sink.path_or_topic)
-    return published.select(decode_json(F.col("value").cast("string"), DEAD_LETTER_SCHEMA).alias("d")).select("d.*")
+    return published.select(decode_json("value", DEAD_LETTER_SCHEMA).alias("d")).select("d.*")
 
 
 def align_serving_features(spark: SparkSession, data_dir: str) -> DataFrame:
