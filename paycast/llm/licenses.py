@@ -4,10 +4,12 @@ All runs of ``GRAM`` words of every document are hashed and joined to their
 places in the license templates.  Where a passage follows a template, document
 place minus template place is constant, so hits are counted by that diagonal;
 a changed or missing word moves the rest to a neighbouring diagonal, and
-diagonals of one passage that lie near each other are merged.  A span counts
-when the words of the document between its ends match enough of the template.
+diagonals of one passage that lie near each other are merged.
 
-A phrase is a template that must be found whole: all its runs on one diagonal.  A text (see ``TEXTS``) may be changed here and there.
+A phrase is a template that must be found whole: all its runs on one diagonal.  A license text (the files of
+``license_texts``, named for their labels, and ``NOTICES``) may be quoted in part and changed here and there: a span is
+compared with its stretch of the template, place by place, and holds if enough distinct places are found again.
+Licenses share sentences, so of spans that overlap only the one that follows its template over most places is kept.
 
 Null text counts as empty.  Rows are told apart by their place in the scan, so
 rows that share a doc_id each get their own result.
@@ -16,8 +18,10 @@ rows that share a doc_id each get their own result.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from importlib import resources
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,8 +32,12 @@ from paycast.sources.tables import read_table
 GRAM = 3
 # How far apart two diagonals of one passage may lie, in words.
 DRIFT = 4
-# Share of a text's runs of words that a span must hold.
+# Share of a template's stretch that a span must hold.
 COVERAGE = 0.6
+# Runs of words in one piece, at least, for a diagonal to say more than chance.
+LEAST_VOTES = 3
+# Length of a stretch, in runs of words, that is enough of any text.
+ENOUGH = 20
 
 PHRASES = (
     ("mit", "under the mit license"),
@@ -37,32 +45,40 @@ PHRASES = (
     ("cc-by-nc", "cc by nc"),
 )
 
-# Opening sentences of widely used licenses and their usual notices.
-TEXTS = (
-    ("mit", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
-            " documentation files (the Software), to deal in the Software without restriction"),
-    ("apache-2", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in"
-                 " compliance with the License"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
-            " the following conditions are met"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is"
-            " hereby granted"),
-    ("gpl", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
-            " Public License as published by the Free Software Foundation"),
-    ("gpl", "licensed under the GNU General Public License"),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("cc-by-nc", "licensed under a Creative Commons Attribution NonCommercial"),
-    ("cc-by-sa", "licensed under a Creative Commons Attribution ShareAlike"),
+_GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the {0} as published by the
+Free Software Foundation, either version 3 of the License, or (at your option) any later version. This program is distributed in
+the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
+PARTICULAR PURPOSE. See the {0} for more details. You should have received a copy of the {0} along with this program."""
+
+# What files and pages say to name their license.
+NOTICES = (
+    *((label, text.format(name))
+      for label, name in (("gpl", "GNU General Public License"), ("lgpl", "GNU Lesser General Public License"),
+                          ("agpl", "GNU Affero General Public License"))
+      for text in (_GNU, "licensed under the {0}")),
+    ("apache-2", "Licensed under the Apache License, Version 2.0"),
+    ("mpl-2", "subject to the terms of the Mozilla Public License, v. 2.0"),
+    *((f"cc-by{label}", f"licensed under a Creative Commons Attribution{name} International License")
+      for label, name in (("", " 4.0"), ("-sa", "-ShareAlike 4.0"), ("-nd", "-NoDerivatives 4.0"), ("-nc", "-NonCommercial 4.0"),
+                          ("-nc-sa", "-NonCommercial-ShareAlike 4.0"), ("-nc-nd", "-NonCommercial-NoDerivatives 4.0"))),
 )
 
 
+def license_texts() -> list[tuple[str, str]]:
+    """Label and text of every license text that comes with this package."""
+    files = sorted((f for f in resources.files("paycast.llm").joinpath("license_texts").iterdir()), key=lambda f: f.name)
+    return [(f.name.removesuffix(".txt").split("_")[0], f.read_text(encoding="utf-8")) for f in files]
+
+
 def template_grams(spark: SparkSession) -> DataFrame:
-    """Every run of ``GRAM`` words of the templates: gram, template, place, n_grams, label, phrase; a few hundred rows."""
-    rows = []
-    for number, (label, text) in enumerate([*PHRASES, *TEXTS]):
-        grams = gram_hashes(find_words(pa.array([text]), spaced=False).hash, GRAM)
-        rows += [(int(g.astype(np.int64)), number, i, len(grams), label, number < len(PHRASES)) for i, g in enumerate(grams)]
-    return spark.createDataFrame(rows, "gram long, template int, place long, n_grams long, label string, phrase boolean")
+    """Every run of ``GRAM`` words of the templates: gram, template, place, n_grams, label, phrase; some ten thousand rows."""
+    parts = []
+    for number, (label, text) in enumerate([*PHRASES, *NOTICES, *license_texts()]):
+        grams = gram_hashes(find_words(pa.array([text]), spaced=False).hash, GRAM).astype(np.int64)
+        parts.append(pd.DataFrame({"gram": grams, "template": number, "place": np.arange(len(grams)), "n_grams": len(grams),
+                                   "label": label, "phrase": number < len(PHRASES)}))
+    schema = "gram long, template int, place long, n_grams long, label string, phrase boolean"
+    return spark.createDataFrame(pa.Table.from_pandas(pd.concat(parts), preserve_index=False), schema)
 
 
 def document_grams(docs: DataFrame) -> DataFrame:
@@ -91,26 +107,35 @@ def document_grams(docs: DataFrame) -> DataFrame:
 def find_licenses(docs: DataFrame) -> DataFrame:
     """Per document: doc_id, n_words and ``spans``, a list of (label, phrase, first, last, score) in words from 0."""
     spark = docs.sparkSession
-    # The template side is built from the constants above, so its size is known.
+    # The template side is built from the texts of this package, so its size is known.
     hits = document_grams(docs).join(F.broadcast(template_grams(spark)), "gram", "left")
     hits = hits.where(F.col("gram").isNull() | F.col("template").isNotNull())
     diagonal = ["row", "template", F.when(F.col("template").isNotNull(), F.col("at") - F.col("place")).alias("diagonal")]
     votes = hits.groupBy(*diagonal).agg(
         F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.first("n_grams").alias("n_grams"),
         F.first("label").alias("label"), F.first("phrase").alias("phrase"), F.count("template").alias("votes"),
-        F.min("at").alias("first"), F.max("at").alias("last"))
+        F.min("at").alias("first"), F.max("at").alias("last"), F.collect_list("place").alias("places"))
     # A phrase has to be whole; only texts are pieced together from neighbouring diagonals.
-    votes = votes.where(F.col("template").isNull() | ~F.col("phrase") | (F.col("votes") == F.col("n_grams")))
+    least = F.when(F.col("phrase"), F.col("n_grams")).otherwise(LEAST_VOTES)
+    votes = votes.where(F.col("template").isNull() | (F.col("votes") >= least))
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(order) > DRIFT)
     votes = votes.withColumn("passage", F.sum(F.coalesce(apart, F.lit(True)).cast("int")).over(order))
     spans = votes.groupBy("row", "template", "passage").agg(
         F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.first("label").alias("label"),
         F.first("phrase").alias("phrase"), F.min("first").alias("first"), (F.max("last") + GRAM - 1).alias("last"),
-        F.least(F.lit(1.0), F.sum("votes") / F.first("n_grams")).alias("score"))
-    span = F.when(F.col("label").isNotNull() & (F.col("score") >= COVERAGE), F.struct("label", "phrase", "first", "last", "score"))
-    return spans.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sort_array(F.collect_list(span)).alias("spans"))
+        F.first("n_grams").alias("n_grams"), F.array_distinct(F.flatten(F.collect_list("places"))).alias("places"))
+    # A license text is no longer than its template, so neither is the list of its places.
+    stretch = F.array_max("places") - F.array_min("places") + 1
+    spans = spans.withColumn("held", F.size("places")).withColumn("score", F.col("held") / stretch)
+    holds = (F.col("score") >= COVERAGE) & (F.col("held") >= COVERAGE * F.least("n_grams", F.lit(ENOUGH)))
+    span = F.when(F.col("label").isNotNull() & holds, F.struct("label", "phrase", "first", "last", "score", "held", "template"))
+    found = spans.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), F.sort_array(F.collect_list(span)).alias("all"))
+    return found.select("doc_id", "n_words", F.expr("""
+        transform(filter(all, s -> s.phrase or not exists(all, t -> not t.phrase and t.first <= s.last and s.first <= t.last
+                                                          and (t.held, t.score, t.template) > (s.held, s.score, s.template))),
+                  s -> struct(s.label, s.phrase, s.first, s.last, s.score))""").alias("spans"))
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import zlib
+from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,33 @@ def test_license_phrases_at_every_place(spark):
     assert licenses.find_licenses(documents(spark, [])).count() == 0
 
 
+def test_the_best_matching_license_wins(spark):
+    texts = dict(licenses.license_texts())
+    gnu = licenses.NOTICES[0][1]
+    shared = "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."
+    cases = [("general public license " * 3, []), (gnu, ["gpl"]), (gnu.replace("General", "Affero General"), ["agpl"]),
+             (gnu.replace("General", "Lesser General"), ["lgpl"]), (shared, ["cc-by-nc-sa"]), (texts["mit"][-500:], ["mit"]),
+             *((text, [label]) for label, text in texts.items()), (texts["bsd"] + " word " * 50 + texts["mit"], ["bsd", "mit"]),
+             (" ".join(w for i, w in enumerate(texts["isc"].split()) if i % 12), ["isc"])]
+    got = {r.doc_id: r.spans for r in licenses.find_licenses(documents(spark, [text for text, _ in cases])).collect()}
+    assert [sorted({s.label for s in got[i] if not s.phrase}) for i in range(len(cases))] == [labels for _, labels in cases]
+
+
+def test_license_report_equals_brute_force(spark, tmp_path):
+    pick = random.Random(6)
+    phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
+    texts = ODD + [" ".join(pick.choices([*phrases, "the", "Under the", "MIT", "license", "CC-BY", "nc", "x,"], k=12)) for _ in range(200)]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    for row in licenses.license_scan(spark, str(tmp_path)).collect():
+        words = WORD.findall(lowered(texts[row.doc_id]))
+        found = [(i, label) for phrase, label in phrases.items() for i in range(len(words))
+                 if words[i:i + len(phrase.split())] == phrase.split()]
+        places, labels = [i for i, _ in found], {label for _, label in found}
+        assert (row.n_words, row.n_base, row.base_labels) == (len(words), len(found), ",".join(sorted(labels)))
+        assert (row.first_word, row.last_word) == ((min(places), max(places)) if places else (None, None))
+        assert labels <= set(row.labels.split(",")) and 0 <= row.score <= 1 and (row.score == 1 or not found)
+
+
 def test_language_of_held_out_documents(spark, sf_dir):
     found = languages.document_languages(spark, os.path.dirname(sf_dir) + "/sf0.01").where("held_out")
     docs = spark.read.parquet(sf_dir + "/documents.parquet").select("doc_id", "lang")
@@ -228,6 +256,67 @@ def test_page_text_by_share_of_a_site(spark):
     assert {got[100 + i] for i in range(6)} == {"Only story"}
 
 
+class PlainReader(HTMLParser):
+    """Text by block of well-formed pages of div, p, ul, li and inline elements, leaving out script, nav and adverts."""
+
+    def __init__(self, source):
+        super().__init__()
+        self.blocks, self.text, self.skipped = [], "", 0
+        self.feed(source)
+        self.end_block()
+
+    def end_block(self):
+        self.blocks += [" ".join(self.text.split())] if self.text.strip() else []
+        self.text = ""
+
+    def handle_starttag(self, tag, attrs):
+        if tag not in ("b", "a", "span"):
+            self.end_block()
+        self.skipped += bool(self.skipped) or tag in ("script", "nav") or ("class", "ad") in attrs
+
+    def handle_endtag(self, tag):
+        if tag not in ("b", "a", "span"):
+            self.end_block()
+        self.skipped -= bool(self.skipped)
+
+    def handle_data(self, data):
+        self.text += "" if self.skipped else data
+
+
+def test_page_text_equals_a_plain_parser():
+    pick = random.Random(4)
+
+    def element(depth):
+        tag = pick.choice(["div", "ul", "p", "b", "a", "span", "script", "nav", "div class='ad'"])
+        if tag == "script":
+            return "<script>if (a < b) run('x')</script>"
+        flat = depth > 3 or tag in ("p", "b", "a", "span")
+        inner = "".join(pick.choice(["x &amp; y", " caf&eacute;\n ", " z "]) if flat or pick.random() < 0.4 else element(depth + 1)
+                        for _ in range(pick.randint(0, 4)))
+        return f"<{tag}>{inner}</{tag.split()[0]}>"
+
+    for _ in range(500):
+        source = "<p>" + "Long enough to be the text of the page. " * 200 + "</p>" + "".join(element(0) for _ in range(6))
+        assert pages.Page(source).texts == PlainReader(source).blocks
+
+
+def test_page_text_under_misleading_names(spark):
+    # Made-up pages: class names of layouts, a form around all text, and a slot that only its name and recurrence give away.
+    sources = ['<div class="layout has-sidebar"><article><p>One</article></div>', '<article><div class="no-comments">Two</div></article>',
+               '<form id="page"><p>Three</p></form>', '<article><p>Four<span class="ad">Buy</span> more</p></article>',
+               '<article><p>Five</p></article><div class="comments"><article>Nice!</article></div>']
+    sources += [f'<article><p>Story {i}</p><div class="ad-slot">Buy {i}</div></article>' for i in range(5, 15)]
+    sources += ['<article><p>Board</p><div class="notice-board">Lost: a cat</div></article>']
+    rows = [(i, "http://site.org/", source) for i, source in enumerate(sources)]
+    got = {r.page_id: r.text for r in pages.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(6)] == ["One", "Two", "Three", "Four more", "Five", "Story 5"] and got[15] == "Board\nLost: a cat"
+
+
+def test_page_of_unclosed_elements():
+    page = pages.Page("<div>x" * 20_000 + "</i>" * 20_000)
+    assert len(page.texts) == len(page.elements) == 20_000
+
+
 def test_quotes_of_recurring_lines(spark):
     # A made-up exchange in which two messages say the same word.
     texts = {0: "Shall we meet?", 1: "> Shall we meet?\nYes", 2: "Is there tea?", 3: "> Is there tea?\nyes", 4: "> Yes\nGood", 9000: "> good\nBye"}
