@@ -150,7 +150,7 @@ class PieceEncoder:
 
 @lru_cache(maxsize=1)
 def encoder_for(model_file: str) -> PieceEncoder:
-    """The encoder of this worker process, kept from task to task with what it remembers."""
+    """The encoder of this worker process, whose vocabulary is kept from task to task."""
     return PieceEncoder(model_file)
 
 
@@ -160,9 +160,12 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     plain = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = encoder_for(model_file)
         for batch in slices(batches, size=SLICE):
-            ids = encoder_for(model_file).encode(batch.column("text")).cast(pa.list_(pa.int32()))
+            ids = encoder.encode(batch.column("text")).cast(pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "piece_ids"])
+        encoder.known.forget()
+        encoder.free.clear()
 
     return docs.mapInArrow(encode, f"{plain}, piece_ids array<int>")
 

@@ -20,9 +20,10 @@ class RememberedIds:
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], limit: int = 1_000_000):
         self.encode, self.limit = encode, limit
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Start anew, also at the end of a task: an idle worker process must not hold on to memory that others need."""
         self.number: dict[bytes, int] = {}
         self.ids, self.ends = array("i"), array("q", [0])
 
@@ -33,7 +34,7 @@ class RememberedIds:
         content = (words.dictionary.buffers()[2] or pa.py_buffer(b"")).to_pybytes()
         distinct = [content[a:b] for a, b in zip(bounds, bounds[1:], strict=False)]
         if len(self.number) > self.limit:
-            self._forget()
+            self.forget()
         number = np.fromiter((self.number.get(w, -1) for w in distinct), np.int64, len(distinct))
         unknown = np.flatnonzero(number < 0).tolist()
         unknown.sort(key=distinct.__getitem__)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,17 +34,16 @@ _UNSTEP = pow(_STEP, -1, 2**64)
 _GRAM = np.uint64(0xD6E8FEB86659FD93)
 
 
-_powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
+@lru_cache(maxsize=1)
+def _usual_powers() -> tuple[np.ndarray, np.ndarray]:
+    return _powers(2 * SLICE_BYTES)
 
 
-def _powers_up_to(size: int) -> list[np.ndarray]:
-    """At least ``size`` powers of the hash's factor and of its inverse, modulo 2^64."""
-    if len(_powers[0]) < size:
-        for i, factor in enumerate((_STEP, _UNSTEP)):
-            values = np.full(size + size // 8, factor, np.uint64)
-            values[0] = 1
-            _powers[i] = np.cumprod(values, dtype=np.uint64, out=values)
-    return _powers
+def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """So many powers of the hash's factor and of its inverse, modulo 2^64."""
+    values = np.full((2, size), [[_STEP], [_UNSTEP]], np.uint64)
+    values[:, 0] = 1
+    return tuple(np.cumprod(values, axis=1, dtype=np.uint64, out=values))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -81,7 +81,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def segment_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each byte range."""
-    powers, inverse = _powers_up_to(len(data) + 1)
+    # Those for one longer text aren't kept, as a worker process lives on for other jobs.
+    powers, inverse = _usual_powers() if len(data) < 2 * SLICE_BYTES else _powers(len(data) + 1)
     total = np.zeros(len(data) + 1, np.uint64)
     np.multiply(_BYTE_VALUES[data], powers[:len(data)], out=total[1:])
     np.cumsum(total, out=total)

@@ -78,7 +78,7 @@ class PiecewiseEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known = RememberedIds(self._encode)
 
     def _encode(self, pieces: list[str]) -> Iterator[list[int]]:
@@ -92,6 +92,14 @@ class PiecewiseEncoder:
         bounds = bounds - bounds[0]
         starts = np.zeros(len(data) + 1, bool)
         starts[bounds] = starts[safe_cuts(data)] = True
+        # A special token's text has an id of its own, so it must reach the tokenizer in one piece.
+        text = data.tobytes() if self.special else b""
+        for token in self.special:
+            at = text.find(token.encode())
+            while at >= 0:
+                starts[at + 1:at + len(token.encode())] = False
+                at = text.find(token.encode(), at + 1)
+        starts[bounds] = True
         cuts = np.flatnonzero(starts)
         ids, ends = self.known.of_segments(data, cuts)
         return ids, np.diff(ends[np.searchsorted(cuts, bounds)])
@@ -99,7 +107,7 @@ class PiecewiseEncoder:
 
 @lru_cache(maxsize=1)
 def encoder_for(tokenizer_file: str) -> PiecewiseEncoder:
-    """The encoder of this worker process, kept from task to task with what it remembers."""
+    """The encoder of this worker process, whose vocabulary is kept from task to task."""
     return PiecewiseEncoder(tokenizer_file)
 
 
@@ -176,6 +184,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, *, leng
             for sink, end in zip(sinks, (".arrow", ".docs.arrow"), strict=True):
                 sink.close()
                 store.move(own + end, posixpath.join(root, name + end))
+            encoder.known.forget()
             yield pa.record_batch({"name": [name], "n_ids": [total]})
 
     return sorted(tuple(r) for r in parts.mapInArrow(write, "name string, n_ids long").collect())
