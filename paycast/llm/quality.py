@@ -1,9 +1,10 @@
 """Quality rules for documents, applied as a short-circuit cascade.
 
-Every rule looks at some measures of a text.  A bounded sample tells what each
+Every rule looks at some measures of a text.  A random sample tells what each
 rule costs and which share of documents it rejects; rules then run in order of
 rejections per second, and each sees only what the earlier ones have kept.  The
-order changes the time, never the verdicts.
+order changes the time, never the verdicts.  Words are cut once for all rules, so
+cutting them is no rule's cost.
 
 Null and empty texts have no words and fail.  Repeated rows are judged alike,
 each on its own; an empty table gives an empty result.
@@ -24,8 +25,9 @@ from pyspark.sql import functions as F
 from paycast.llm.text import Words, find_words, gram_hashes, segment_hashes, slices
 from paycast.sources.tables import read_table
 
-# Documents of the sample that costs and rejection rates are measured on.
+# About how many documents costs and rejection rates are measured on.
 SAMPLE_ROWS = 2000
+SAMPLE_SEED = 1
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -42,7 +44,10 @@ def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 
 class Texts:
-    """Some texts of a column, with the measures that rules ask for; each is taken once."""
+    """Some texts of a column, with the measures that rules ask for; each is taken once.
+
+    Measures that are taken text by text skip those that are no longer ``open``.
+    """
 
     def __init__(self, texts: pa.Array):
         self.words: Words = find_words(texts, spaced=True, lower=False)
@@ -50,6 +55,7 @@ class Texts:
         self.lines_end = np.flatnonzero(self.data == 0x0A)
         sizes = np.diff(self.words.first)
         self.n_words = sizes
+        self.open = np.arange(len(texts))
         self.bounds = self._byte_bounds(texts)
         self._taken: dict[str, np.ndarray] = {"n_words": sizes}
 
@@ -81,12 +87,16 @@ class Texts:
         start, end = start[worded], end[worded]
         hashes = segment_hashes(self.data, start, end)
         first = np.searchsorted(start, self.bounds)
-        return np.array([b - a - len(set(hashes[a:b].tolist())) for a, b in zip(first, first[1:], strict=False)], np.int64)
+        out = np.zeros(len(self.n_words), np.int64)
+        for text in self.open[first[self.open + 1] > first[self.open] + 1]:
+            lines = hashes[first[text]:first[text + 1]]
+            out[text] = len(lines) - len(set(lines.tolist()))
+        return out
 
     def _n_repeat_words(self) -> np.ndarray:
         """Words inside runs of ``REPEAT_WINDOW`` words that their text holds twice or more."""
         out = np.zeros(len(self.n_words), np.int64)
-        for text in np.flatnonzero(self.n_words > REPEAT_WINDOW):
+        for text in self.open[self.n_words[self.open] > REPEAT_WINDOW]:
             grams = gram_hashes(self.words.hash[self.words.of(text)], REPEAT_WINDOW)
             order = np.sort(grams)
             again = order[1:][order[1:] == order[:-1]]
@@ -99,7 +109,10 @@ class Texts:
         return out
 
     def _n_distinct_words(self) -> np.ndarray:
-        return np.array([len(set(self.words.hash[self.words.of(t)].tolist())) for t in range(len(self.n_words))], np.int64)
+        out = np.zeros(len(self.n_words), np.int64)
+        for text in self.open:
+            out[text] = len(set(self.words.hash[self.words.of(text)].tolist()))
+        return out
 
 
 @dataclass(frozen=True)
@@ -137,15 +150,14 @@ def order_rules(sample: pa.Array, rules: tuple[Rule, ...]) -> list[Rule]:
     return sorted(rules, key=lambda r: -gain[r.name])
 
 
-def cascade(texts: pa.Array, rules: list[Rule]) -> np.ndarray:
-    """Which texts pass all rules; each rule measures only the texts still kept."""
-    alive = np.arange(len(texts))
+def cascade(texts: Texts, rules: list[Rule]) -> np.ndarray:
+    """Which texts pass all rules; each rule looks only at the texts still kept."""
     for rule in rules:
-        if not len(alive):
+        texts.open = texts.open[~rule.rejects(texts)[texts.open]]
+        if not len(texts.open):
             break
-        alive = alive[~rule.rejects(Texts(texts.take(pa.array(alive))))]
-    kept = np.zeros(len(texts), bool)
-    kept[alive] = True
+    kept = np.zeros(len(texts.n_words), bool)
+    kept[texts.open] = True
     return kept
 
 
@@ -153,16 +165,16 @@ def judge_quality(docs: DataFrame, rules: tuple[Rule, ...] = RULES, measures: tu
     """The documents' rows with ``kept`` and the asked measures appended; existing columns of these names are replaced."""
     added = [*measures, "kept"]
     docs = docs.drop(*added)
-    sample = docs.select(F.col("text").cast("string").alias("text")).limit(SAMPLE_ROWS).toArrow().column("text")
+    share = min(1.0, SAMPLE_ROWS / max(1, docs.count()))
+    sample = docs.select(F.col("text").cast("string").alias("text")).sample(share, seed=SAMPLE_SEED).toArrow().column("text")
     order = order_rules(pa.concat_arrays(sample.chunks) if sample.num_chunks else pa.array([], pa.string()), rules)
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema),
                         *(f"{m} long" for m in measures), "kept boolean"])
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            texts = batch.column("text")
-            taken = Texts(texts) if measures else None
-            columns = [*batch.columns, *(pa.array(taken.measure(m)) for m in measures), pa.array(cascade(texts, order))]
+            texts = Texts(batch.column("text"))
+            columns = [*batch.columns, *(pa.array(texts.measure(m)) for m in measures), pa.array(cascade(texts, order))]
             yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, *added])
 
     return docs.mapInArrow(judge, schema)

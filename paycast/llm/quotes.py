@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 
 import pyarrow as pa
 import xxhash
@@ -41,44 +42,56 @@ def passage_hash(line: str) -> int | None:
     return xxhash.xxh64_intdigest(words.encode("utf-8", "replace")) - 2**63 if words else None
 
 
-def split_quotes(text: str) -> tuple[str, list[tuple[int, int]], list[int]]:
-    """A message without its quotes, its quoted passages as (level, hash), and the hashes of its own lines."""
-    own: list[str] = []
+def split_quotes(text: str) -> tuple[list[tuple[str, int | None]], list[tuple[int, int]], list[int]]:
+    """A message's parts as (text, the passage it repeats or None), its quoted passages as (level, hash), and the hashes of its own lines.
+
+    What introduces a quote, and quoted lines without words, go with the passage next to them.
+    """
+    lines: list[tuple[str, int | None]] = []
     quoted: list[tuple[int, int]] = []
-    for line in text.split("\n"):
-        match = _QUOTE.match(line)
-        if match is None:
-            own.append(line)
+    marked = ((line, _QUOTE.match(line)) for line in text.split("\n"))
+    for own, run in groupby(marked, lambda pair: pair[1] is None):
+        if own:
+            lines += [(line, None) for line, _ in run]
             continue
-        while own and (_INTRODUCTION.match(own[-1]) or not own[-1].strip()):
-            own.pop()
-        found = passage_hash(line[match.end():])
-        if found is not None:
-            quoted.append((match[1].count(">"), found))
-    said = dict.fromkeys(h for h in map(passage_hash, own) if h is not None)
-    return "\n".join(own).strip("\n"), list(dict.fromkeys(quoted)), list(said)
+        run = list(run)
+        found = [passage_hash(line[mark.end():]) for line, mark in run]
+        quoted += [(mark[1].count(">"), h) for (_, mark), h in zip(run, found, strict=True) if h is not None]
+        last = next((h for h in found if h is not None), None)
+        first = len(lines)
+        while first and (_INTRODUCTION.match(lines[first - 1][0]) or not lines[first - 1][0].strip()):
+            first -= 1
+        lines[first:] = [(line, last) for line, _ in lines[first:]]
+        for (line, _), h in zip(run, found, strict=True):
+            last = last if h is None else h
+            lines.append((line, last))
+    said = dict.fromkeys(h for line, passage in lines if passage is None for h in [passage_hash(line)] if h is not None)
+    parts = [("\n".join(line for line, _ in run), passage) for passage, run in groupby(lines, lambda line: line[1])]
+    return parts, list(dict.fromkeys(quoted)), list(said)
 
 
 def read_messages(messages: DataFrame) -> DataFrame:
-    """Per message row: conv_id, turn, role, its own text, and ``quoted`` and ``said`` passages."""
+    """Per message row: conv_id, turn, role, its ``parts``, and ``quoted`` and ``said`` passages."""
     messages = messages.select("conv_id", F.col("turn").cast("long").alias("turn"), "role", F.col("text").cast("string").alias("text"))
     kinds = {f.name: f.dataType.simpleString() for f in messages.schema}
+    parts_type = pa.list_(pa.struct([("text", pa.string()), ("passage", pa.int64())]))
     quoted_type = pa.list_(pa.struct([("level", pa.int64()), ("passage", pa.int64())]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            parts = [split_quotes(t or "") for t in batch.column("text").to_pylist()]
-            quoted = [[{"level": level, "passage": h} for level, h in p[1]] for p in parts]
+            found = [split_quotes(t or "") for t in batch.column("text").to_pylist()]
+            parts = [[{"text": text, "passage": h} for text, h in f[0]] for f in found]
+            quoted = [[{"level": level, "passage": h} for level, h in f[1]] for f in found]
             yield pa.record_batch({
-                **{c: batch.column(c) for c in ("conv_id", "turn", "role")}, "text": pa.array([p[0] for p in parts], pa.string()),
-                "quoted": pa.array(quoted, quoted_type), "said": pa.array([p[2] for p in parts], pa.list_(pa.int64()))})
+                **{c: batch.column(c) for c in ("conv_id", "turn", "role")}, "parts": pa.array(parts, parts_type),
+                "quoted": pa.array(quoted, quoted_type), "said": pa.array([f[2] for f in found], pa.list_(pa.int64()))})
 
-    return messages.mapInArrow(read, f"conv_id {kinds['conv_id']}, turn long, role {kinds['role']}, text string,"
+    return messages.mapInArrow(read, f"conv_id {kinds['conv_id']}, turn long, role {kinds['role']}, parts array<struct<text:string,passage:long>>,"
                                      " quoted array<struct<level:long,passage:long>>, said array<long>")
 
 
 def replies(read: DataFrame) -> DataFrame:
-    """The message each one answers: conv_id, turn, reply_to; messages that answer none are left out."""
+    """The message each one answers and the passages it repeats: conv_id, turn, reply_to, linked; those that answer none are left out."""
     said = read.select("conv_id", "turn", F.lit(None).cast("long").alias("level"), F.explode("said").alias("passage"))
     quoted = read.select("conv_id", "turn", F.explode("quoted").alias("q")).select("conv_id", "turn", "q.level", "q.passage")
     lines = said.unionByName(quoted).where("conv_id is not null and turn is not null")
@@ -93,9 +106,10 @@ def replies(read: DataFrame) -> DataFrame:
     ranges = ranges.withColumn("before", F.max("last").over(before)).where("before is not null").drop("last")
     found = (lines.where("level is not null").join(ranges, ["conv_id", "passage", "range"], "left")
              .withColumn("source", F.coalesce("source", "before")).where("source is not null"))
-    votes = found.groupBy("conv_id", "turn", "level", "source").agg(F.sum("n").alias("n"))
+    votes = found.groupBy("conv_id", "turn", "level", "source").agg(F.sum("n").alias("n"), F.collect_set("passage").alias("passages"))
     best = F.max(F.struct((-F.col("level")).alias("level"), "n", "source"))
-    return votes.groupBy("conv_id", "turn").agg(best.alias("best")).select("conv_id", "turn", F.col("best.source").alias("reply_to"))
+    linked = F.flatten(F.collect_list("passages")).alias("linked")
+    return votes.groupBy("conv_id", "turn").agg(best.alias("best"), linked).select("conv_id", "turn", F.col("best.source").alias("reply_to"), "linked")
 
 
 def thread_starts(links: DataFrame) -> DataFrame:
@@ -117,8 +131,12 @@ def thread_starts(links: DataFrame) -> DataFrame:
 
 
 def reply_threads(messages: DataFrame) -> DataFrame:
-    """Per message: conv_id, thread, turn, reply_to, depth, role and text without quotes, in reply order."""
+    """Per message: conv_id, thread, turn, reply_to, depth, role and text without linked quotes, in reply order."""
     read = saved(read_messages(messages), "messages")
-    placed = read.select("conv_id", "turn", "role", "text").join(thread_starts(replies(read)), ["conv_id", "turn"], "left")
+    links = saved(replies(read), "replies")
+    placed = (read.select("conv_id", "turn", "role", "parts").join(links.select("conv_id", "turn", "linked"), ["conv_id", "turn"], "left")
+              .join(thread_starts(links), ["conv_id", "turn"], "left"))
+    own = F.filter("parts", lambda p: p["passage"].isNull() | F.col("linked").isNull() | ~F.array_contains("linked", p["passage"]))
+    text = F.btrim(F.array_join(F.transform(own, lambda p: p["text"]), "\n"), F.lit("\n"))
     return placed.select("conv_id", F.coalesce("thread", "turn").alias("thread"), "turn", "reply_to",
-                         F.coalesce("depth", F.lit(0)).alias("depth"), "role", "text").orderBy("conv_id", "thread", "turn")
+                         F.coalesce("depth", F.lit(0)).alias("depth"), "role", text.alias("text")).orderBy("conv_id", "thread", "turn")

@@ -184,7 +184,24 @@ def test_quality_measures_and_order(spark):
     assert got[10].n_repeat_words == 32 and (got[11].n_dup_lines, got[11].n_symbols) == (1, 3)
     assert [r.doc_id for r in got if r.kept] == [12] and got[12].score == "keep"
     array = pa.array(texts, pa.string())
-    assert (quality.cascade(array, list(quality.RULES)) == quality.cascade(array, list(quality.RULES[::-1]))).all()
+    kept = [quality.cascade(quality.Texts(array), list(rules)) for rules in (quality.RULES, quality.RULES[::-1])]
+    assert (kept[0] == kept[1]).all()
+
+
+def test_quality_report_equals_brute_force(spark, tmp_path):
+    pick = random.Random(3)
+    texts = [*ODD, *("".join(pick.choice(["a ", "bé ", "c\n", "word ", "$ ", "\n", "a b a b a b a b c "]) for _ in range(pick.randint(0, 90)))
+                     for _ in range(300)), " ".join(f"word{i}" for i in range(40))]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in quality.document_quality(spark, str(tmp_path)).collect()}
+    for i, text in enumerate(texts):
+        words, lines = SPACED.findall(text or ""), [line for line in (text or "").split("\n") if SPACED.search(line)]
+        runs = [tuple(words[k:k + 8]) for k in range(len(words) - 7)]
+        repeated = {k + j for k, run in enumerate(runs) if runs.count(run) > 1 for j in range(8)}
+        want = (len(words), sum(map(len, words)), sum(c in "#*$%&|<>" for c in text or ""), len(lines) - len(set(lines)), len(repeated))
+        assert tuple(got[i][m] for m in quality.MEASURES) == want
+        assert got[i].base_failed == (want[0] < 20 or 100 * want[4] > 30 * want[0]) and not (got[i].base_failed and got[i].kept)
+    assert len(got) == len(texts) and any(r.kept for r in got.values())
 
 
 def test_pieces_equal_the_library(spark, tokenizers_dir):
@@ -334,4 +351,13 @@ def test_threads_from_quotes(spark):
     got = quotes.reply_threads(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
     found = {(r.conv_id, r.turn): (r.thread, r.reply_to, r.depth, r.text) for r in got}
     assert found[1, 1] == (0, 0, 1, "Over there.") and found[1, 2] == (0, 1, 2, "Thanks")
-    assert found[1, 3] == (3, None, 0, "Other matter") and found[2, 1] == (1, None, 0, "") and len(got) == len(rows)
+    assert found[1, 3] == (3, None, 0, "Other matter") and found[2, 1] == (1, None, 0, "> never said") and len(got) == len(rows)
+
+
+def test_only_linked_quotes_are_removed(spark):
+    # A made-up exchange in which an answer shows commands behind a mark that also marks quotes.
+    rows = [(1, 0, "user", "How do I build it?\nIt fails."), (1, 1, "assistant", "On Monday Ann wrote:\n> how do I build it\n>\n> It fails.\n\nLike this:\n\n> make install\n\nDone."),
+            (1, 2, "user", "\n> make all\nor\n>> how do I build it?\n> Done.\n>\nI see\n")]
+    got = quotes.reply_threads(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    assert {r.turn: (r.reply_to, r.text) for r in got} == {
+        0: (None, "How do I build it?\nIt fails."), 1: (0, "Like this:\n\n> make install\n\nDone."), 2: (1, "> make all\nor\nI see")}
