@@ -6,11 +6,14 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from paycast.plans import insights, streams, survey
+from paycast.plans.messages import log_at
 from paycast.sources.csv import write_csv_export
-from paycast.sources.logs import LogLocation, read_log_stream
+from paycast.sources.logs import LogLocation, read_log, read_log_stream
 from paycast.spec import DEFAULT_SPEC, LOG_SCHEMA
+from paycast.streaming import requests as R
 from tests.helpers import rows_multiset
 
 NOON = dt.datetime(2025, 3, 1, 12, tzinfo=dt.timezone.utc)
@@ -82,3 +85,51 @@ def test_cleaning_without_any_row(spark, small_dir, tmp_path):
     paths = survey.cleaning_job(survey.survey(spark, small_dir).limit(0), str(tmp_path))
     assert spark.read.parquet(paths["clean"]).count() == 0
     assert {r.row_count for r in spark.read.json(paths["funnel"]).collect()} == {0}
+
+
+def test_contradictory_answers_are_set_apart(spark, tmp_path):
+    columns = ["ResponseId", "Currency", "CompTotal", "CompFreq", "ConvertedCompYearly", "YearsCode", "YearsCodePro"]
+    usual = [(i, "EUR", "1000", "Monthly", "12000", "9", "5") for i in range(5)]
+    made_up = [(10, "EUR", "10000", "Yearly", "1000.5", "5", "5"), (11, "EUR", "10000", "Yearly", "999", "5", "6"), (11, "EUR", "10000", "Yearly", "999", "5", "6"),
+               (12, "EUR", "1,000", "Yearly", "10000", "Less than 1 year", "1"), (13, "EUR", "1000", "Yearly", "10001", None, "6"),
+               (14, "EUR", "0", "Yearly", "50000", "NA", "6"), (15, "XYZ", "1", "Yearly", None, "5", "6"), (16, None, "1", "Yearly", "5000", "3", "4"),
+               (17, "EUR", "10000", "Yearly", "0", "4", "4")]
+    raw = spark.createDataFrame(usual + made_up, ", ".join(f"{c} {'long' if c == 'ResponseId' else 'string'}" for c in columns))
+    raw.write.parquet(f"{tmp_path}/survey_responses.parquet")
+    got = {tuple(r) for r in ((r[0], tuple(r[1]), *r[2:]) for r in insights.contradictory_answers(spark, str(tmp_path)).collect())}
+    assert got == {(11, ("pay", "experience"), 999.0, 10000.0, 6.0, 5.0), (12, ("experience",), 10000.0, 1000.0, 1.0, 0.5), (13, ("pay",), 10001.0, 1000.0, 6.0, None),
+                   (15, ("experience",), None, None, 6.0, 5.0), (16, ("experience",), 5000.0, None, 4.0, 3.0)}
+    paths = insights.quarantine_contradictions(raw, f"{tmp_path}/out")
+    accepted = spark.read.parquet(paths["accepted"])
+    assert accepted.columns == columns and rows_multiset(accepted.collect()) == rows_multiset(raw.where("ResponseId not in (11, 12, 13, 15, 16)").collect())
+
+
+def test_rollouts_are_compared_by_country(spark, tmp_path):
+    def answer(name, version, pay):
+        return {"request_id": name, "model_version": version, "prediction": pay}
+
+    write_records(spark, f"{tmp_path}/request_log.parquet",
+                  [({"request_id": "a", "Country": "Chad"}, 5), ({"request_id": "a", "Country": "Peru"}, 4), ({"request_id": "b", "Country": None}, 0),
+                   ({"request_id": "c", "Country": "Peru"}, 0)])
+    write_records(spark, f"{tmp_path}/prediction_log.parquet",
+                  [(answer("a", "v2", 30.0), 60), (answer("a", "v2", 99.0), 61), (answer("a", "v1", 20.0), 10), (answer("c", "v1", None), 11),
+                   (answer("b", "v1", 0.0), 12), (answer("b", "v2", 5.0), 70), (answer("unasked", "v2", 7.0), 71), (answer("c", "v0", 10.0), 10),
+                   (answer(None, "v0", 10.0), 1), (answer("c", None, 10.0), 1), (b"not json", 5)])
+    found = insights.rollout_report(spark, str(tmp_path)).withColumn("started_at", F.unix_seconds("started_at") - int(NOON.timestamp()))
+    assert sorted(map(tuple, found.collect())) == [
+        ("v0", "Peru", 10, 1, 10.0, None, None, None), ("v1", "Peru", 10, 2, 20.0, "v0", 10.0, 1.0), ("v1", "Unknown", 10, 1, 0.0, "v0", None, None),
+        ("v2", "Peru", 60, 1, 30.0, "v1", 20.0, 0.5), ("v2", "Unknown", 60, 2, 6.0, "v1", 0.0, None)]
+
+
+def test_comparable_pay_equals_brute_force(spark, small_dir):
+    requests = {(r.partition, r.offset): r for r in R.valid_requests(R.decode_requests(read_log(spark, log_at(small_dir, "request_log")))).collect()}
+    people = survey.clean_survey(spark, small_dir).collect()
+    got = insights.comparable_pay(spark, small_dir).collect()
+    assert len(got) == len(requests)
+    for r in got:
+        q = requests[r.partition, r.offset]
+        pay = sorted(p.label for p in people if (p.Country, p.DevType) == (q.Country, q.DevType) and None not in (p.YearsCodeProNumeric, q.YearsCodeProNumeric)
+                     and abs(p.YearsCodeProNumeric - q.YearsCodeProNumeric) <= 2)
+        want = [pay[-(-len(pay) * n // 100) - 1] if pay else None for n in (25, 50, 75)]
+        assert (r.request_id, r.comparables, r.p25, r.p50, r.p75) == (q.request_id, len(pay), *want)
+    assert any(r.comparables > 1 for r in got)
