@@ -107,7 +107,7 @@ class PiecewiseEncoder:
 
 @lru_cache(maxsize=1)
 def encoder_for(tokenizer_file: str) -> PiecewiseEncoder:
-    """The encoder of this worker process, whose vocabulary is kept from task to task."""
+    """The encoder of this worker process, kept from task to task with the words it remembers, up to their limit."""
     return PiecewiseEncoder(tokenizer_file)
 
 
@@ -184,7 +184,6 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, folder: str, *, leng
             for sink, end in zip(sinks, (".arrow", ".docs.arrow"), strict=True):
                 sink.close()
                 store.move(own + end, posixpath.join(root, name + end))
-            encoder.known.forget()
             yield pa.record_batch({"name": [name], "n_ids": [total]})
 
     return sorted(tuple(r) for r in parts.mapInArrow(write, "name string, n_ids long").collect())
