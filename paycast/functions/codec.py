@@ -26,11 +26,12 @@ def as_text(c: Column | str) -> Column:
 # spelling, so only for such values what the text gives the field is sought there: the value itself
 # in quotes, or the last number of equal size.  \x27 is a single quote.
 _AS_SPELLED = r"""
-    if(found.`{name}` rlike r'^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z',
-       transform(array(regexp_extract_all({text}, r'(?<!\\)(["\x27])\Q{name}\E\1\s*:\s*(["\x27]?-?[0-9][0-9.eE+-]*["\x27]?)', 2)), given ->
-           if(exists(given, g -> length(g) = length(found.`{name}`) + 2 and substring(g, 2, length(g) - 2) = found.`{name}`), found.`{name}`,
-              coalesce(try_element_at(filter(given, g -> try_cast(g as double) = try_cast(found.`{name}` as double)), -1), found.`{name}`)))[0],
-       found.`{name}`)"""
+    if({value} rlike r'^-?[0-9]+(\.[0-9]+)?(E-?[0-9]+)?\z',
+       transform(array(regexp_extract_all({text}, r'{flags}(?<!\\)(["\x27])\Q{name}\E\1\s*:\s*(["\x27]?-?[0-9][0-9.eE+-]*["\x27]?)', 2)), given ->
+           if(exists(given, g -> length(g) = length({value}) + 2 and substring(g, 2, length(g) - 2) = {value}), {value},
+              coalesce(try_element_at(filter(given, g -> try_cast(g as double) = try_cast({value} as double)), -1), {value})))[0],
+       {value})"""
+_PERMISSIVE = "map('mode', 'PERMISSIVE', 'allowSingleQuotes', 'true')"
 
 
 def decode_json(column: str, schema: T.StructType) -> Column:
@@ -39,13 +40,37 @@ def decode_json(column: str, schema: T.StructType) -> Column:
     It is one SQL expression, with the text parsed once and not for every field.
     """
     text = f"cast(`{column}` as string)"
-    fields = ", ".join(f"{_AS_SPELLED.format(name=f.name, text=text) if isinstance(f.dataType, T.StringType) else f'found.`{f.name}`'} as `{f.name}`"
-                       for f in schema)
+    found = {f.name: f"found.`{f.name}`" for f in schema}
+    found |= {f.name: _AS_SPELLED.format(value=found[f.name], name=f.name, text=text, flags="")
+              for f in schema if isinstance(f.dataType, T.StringType)}
+    fields = ", ".join(f"{value} as `{name}`" for name, value in found.items())
     kinds = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
-    return F.expr(f"transform(array(from_json({text}, '{kinds}', map('mode', 'PERMISSIVE', 'allowSingleQuotes', 'true'))), "
+    return F.expr(f"transform(array(from_json({text}, '{kinds}', {_PERMISSIVE})), "
                   f"found -> struct({fields}))[0]")
 
 
+def decode_json_loosely(column: str, schema: T.StructType) -> Column:
+    """Like :func:`decode_json`, but an array of exactly one object counts as that object, and names match in any case.
+
+    Of several fields with one name the first that isn't null counts.  The schema holds text and doubles.
+    """
+    text = f"cast(`{column}` as string)"
+    one = (f"coalesce(from_json({text}, 'map<string,string>', {_PERMISSIVE}), "
+           f"get(get(filter(array(from_json({text}, 'array<map<string,string>>', {_PERMISSIVE})), many -> size(many) = 1), 0), 0))")
+
+    def field(f: T.StructField) -> str:
+        named = f"filter(entries, e -> lower(e.key) = '{f.name.lower()}' and e.value is not null)"
+        if isinstance(f.dataType, T.StringType):
+            value = _AS_SPELLED.format(value="e.value", name=f.name, text=text, flags="(?i)")
+        else:
+            # The map holds text only, so the quotes of a quoted value are put back before it is read as a number.
+            quote = rf"""if(regexp_like({text}, concat(r'(?<!\\)(["\x27])', e.key, r'\1\s*:\s*["\x27]')), '"', '')"""
+            value = f"""from_json(concat('{{"v":', {quote}, e.value, {quote}, '}}'), 'v double', {_PERMISSIVE}).v"""
+        return f"get(filter(transform({named}, e -> {value}), v -> v is not null), 0) as `{f.name}`"
+
+    return F.expr(f"transform(array(map_entries({one})), entries -> struct({', '.join(map(field, schema))}))[0]")
+
+
 def json_body(*fields: str) -> Column:
     """The named columns as one JSON object in the given order, nulls written out."""
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

@@ -70,6 +70,32 @@ def test_model_save_load_is_exact(spark, small_dir, home):
     assert {r.ResponseId: r.prediction_before for r in rows} == scored
 
 
+def test_pay_ranges_hold_their_share_of_unseen_pay(spark, small_dir, home):
+    from paycast.operators import regression as RG
+    from paycast.plans import ranges
+    from paycast.sources.models import load_pipeline
+
+    model = load_pipeline(f"{home}/pipeline")
+    test = spark.read.parquet(f"{home}/scored_unsaved").where("split = 'test'")
+    errors = sorted(abs(r.log_prediction - r.log_label) for r in RG.score(model, test, ["log_label"]).collect())
+    widths = []
+    for coverage in (0.5, 0.8, 1.0):
+        margin = errors[min(len(errors), math.ceil(round(coverage * (len(errors) + 1), 6))) - 1]
+        for _ in range(2):  # measured, then read back
+            assert ranges.saved_margin(spark, home, coverage) == (margin, sum(e <= margin for e in errors) / len(errors))
+        widths.append(margin)
+    assert widths == sorted(widths)
+    rows = ranges.pay_range_scoring(spark, small_dir).collect()
+    assert rows and len({(r.partition, r.offset) for r in rows}) == len(rows)
+    for r in rows:
+        assert 0 <= r.low <= r.predicted <= r.high and r.measured_coverage >= 0.8
+        assert r.predicted == 0 or (r.high + 1) / (r.predicted + 1) == pytest.approx(math.exp(widths[1]))
+    assert ranges.error_margin(model, test.limit(0)) == (None, None)
+    request = spark.read.parquet(f"{home}/scored_unsaved").limit(1).selectExpr("*", "0 as partition", "1L as offset", "'a' as request_id")
+    unknown = ranges.with_range(request, model, None, None).first()
+    assert unknown.predicted >= 0 and unknown.low is None and unknown.high is None and unknown.measured_coverage is None
+
+
 def test_regression_metrics_match_formulas(spark, small_dir, home):
     from paycast.operators import splitting
     from paycast.plans.survey import clean_rows
