@@ -13,6 +13,7 @@ from paycast.operators import messages as M
 from paycast.operators.local_pay import dollar_rates, find_contradictions, paid_locally
 from paycast.operators.quantiles import grouped_lower_median, numbered, values_at
 from paycast.operators.splitting import split_dataset
+from paycast.operators.weighting import ROUNDS, matching_weights
 from paycast.plans.messages import log_at
 from paycast.plans.survey import SPEC, clean_rows, survey
 from paycast.sources.logs import read_log
@@ -20,6 +21,7 @@ from paycast.streaming import requests as R
 from paycast.workspace import checkpoint_root, fresh_dir
 
 HOUR = 3_600_000_000  # microseconds
+REQUESTER_TRAITS = ("Country", "Age", "EdLevel", "DevType")
 TECHNOLOGIES = ("LanguageHaveWorkedWith", "DatabaseHaveWorkedWith", "PlatformHaveWorkedWith")
 
 
@@ -180,3 +182,9 @@ def technology_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("relative_pay", "column_name", F.explode("tokens").alias("token")).where("token <> ''"))
     found = values_at(used, ["column_name", "token"], "relative_pay", {"median": Fraction(1, 2)})
     return found.select("column_name", "token", F.col("_n").alias("respondents"), F.col("value").alias("median_relative_pay"))
+
+
+def survey_weights(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+    """A weight for each clean row, so that the survey's mix matches the people who send pay requests."""
+    requests = R.valid_requests(R.decode_requests(read_log(spark, log_at(data_dir, "request_log")), SPEC), SPEC)
+    return matching_weights(clean_rows(spark, data_dir), requests, SPEC.key, list(REQUESTER_TRAITS), rounds)
