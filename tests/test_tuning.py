@@ -130,3 +130,41 @@ def test_a_callers_own_estimator_grid_and_metric(spark, small_dir):
     assert [(r.params, r.metric, r.is_best) for r in found] == [("{}", "LargestError", True)] and found[0].avg_metric > entry["grid"][0][1]
     trees = regression.candidate("RandomForestRegressor").regressor({"numTrees": 3})
     assert trees.getSeed() == regression.SEED
+
+
+def test_boosted_models_of_fewer_rounds_are_read_off_the_longest_fit(spark, small_dir):
+    from pyspark.ml.regression import GBTRegressor
+
+    from paycast.operators import regression
+    from paycast.operators.features import fit_encoders
+
+    fitted = []
+
+    class Counted(GBTRegressor):
+        def _fit(self, rows):
+            fitted.append(self.getMaxIter())
+            return super()._fit(rows)
+
+    train, _, _ = PMOD.parts(PMOD._prepared(spark, small_dir, "boosted"))
+    encoders = fit_encoders(train, PMOD.SPEC, "fold", 2)
+    grid = ({"maxIter": 3, "maxDepth": 2}, {"maxIter": 1, "maxDepth": 2})
+    apart = [regression.cross_validate(train, regression.Candidate(Counted, (p,)), k=2, encoders=encoders)[0][1] for p in grid]
+    assert sorted(fitted) == [1, 1, 3, 3]
+    fitted.clear()
+    together = regression.cross_validate(train, regression.Candidate(Counted, grid), k=2, encoders=encoders)
+    assert fitted == [3, 3]
+    assert [p for p, _ in together] == list(grid)
+    assert all(math.isclose(a, b, rel_tol=1e-9) for a, (_, b) in zip(apart, together))
+
+
+def test_encoded_rows_of_large_tables_are_spread_and_carry_no_intermediate_columns(spark, small_dir, monkeypatch):
+    from paycast.operators import regression
+    from paycast.operators.features import SurveyFeatureEncoder
+
+    train, _, _ = PMOD.parts(PMOD._prepared(spark, small_dir, "spread"))
+    encoder = SurveyFeatureEncoder(PMOD.SPEC).fit(train)
+    rows, cores = train.count(), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(regression, "ROWS_PER_TASK", rows / (2 * cores))
+    encoded = regression.encode(train, encoder)
+    assert encoded.columns == [*train.columns, regression.FEATURES]
+    assert encoded.count() == rows and encoded.rdd.getNumPartitions() == 2 * cores
