@@ -168,3 +168,33 @@ def test_encoded_rows_of_large_tables_are_spread_and_carry_no_intermediate_colum
     encoded = regression.encode(train, encoder)
     assert encoded.columns == [*train.columns, regression.FEATURES]
     assert encoded.count() == rows and encoded.rdd.getNumPartitions() == 2 * cores
+
+
+def fits_apart_and_together(train, estimator, grid):
+    """The parameters of each fit of one cross-validation, its errors, and those of each grid point validated alone."""
+    from paycast.operators import regression
+    from paycast.operators.features import fit_encoders
+
+    fitted = []
+
+    class Counted(estimator):
+        def _fit(self, rows):
+            fitted.append(tuple(self.getOrDefault(n) for n in grid[0]))
+            return super()._fit(rows)
+
+    encoders = fit_encoders(train, PMOD.SPEC, "fold", 2)
+    apart = [regression.cross_validate(train, regression.Candidate(Counted, (p,)), k=2, encoders=encoders)[0][1] for p in grid]
+    fitted.clear()
+    together = regression.cross_validate(train, regression.Candidate(Counted, grid), k=2, encoders=encoders)
+    assert [p for p, _ in together] == list(grid)
+    return sorted(fitted), apart, [error for _, error in together]
+
+
+def test_shallower_trees_are_read_off_the_deepest_fit(spark, small_dir):
+    from pyspark.ml.regression import DecisionTreeRegressor
+
+    train, _, _ = PMOD.parts(PMOD._prepared(spark, small_dir, "trees"))
+    grid = ({"maxDepth": 2, "minInstancesPerNode": 1}, {"maxDepth": 6, "minInstancesPerNode": 1}, {"maxDepth": 2, "minInstancesPerNode": 10})
+    fitted, apart, together = fits_apart_and_together(train, DecisionTreeRegressor, grid)
+    assert fitted == [(2, 10), (2, 10), (6, 1), (6, 1)]
+    assert all(math.isclose(a, b, rel_tol=1e-9) for a, b in zip(apart, together))
