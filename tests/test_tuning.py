@@ -198,3 +198,28 @@ def test_shallower_trees_are_read_off_the_deepest_fit(spark, small_dir):
     fitted, apart, together = fits_apart_and_together(train, DecisionTreeRegressor, grid)
     assert fitted == [(2, 10), (2, 10), (6, 1), (6, 1)]
     assert all(math.isclose(a, b, rel_tol=1e-9) for a, b in zip(apart, together))
+
+
+def test_smaller_forests_are_read_off_the_largest_fit(spark, small_dir):
+    from pyspark.ml.regression import RandomForestRegressor
+    from pyspark.sql import functions as F
+
+    from paycast.operators import regression
+    from paycast.operators.features import SurveyFeatureEncoder
+
+    train, held, _ = PMOD.parts(PMOD._prepared(spark, small_dir, "forests"))
+    grid = ({"numTrees": 2, "maxDepth": 4}, {"numTrees": 5, "maxDepth": 2}, {"numTrees": 5, "maxDepth": 4}, {"numTrees": 1, "maxDepth": 2})
+    fitted, apart, together = fits_apart_and_together(train, RandomForestRegressor, grid)
+    assert fitted == [(1, 2), (1, 2), (5, 4), (5, 4)]
+    assert all(math.isclose(apart[i], together[i], rel_tol=1e-9) for i in (1, 2, 3))
+
+    # Two trees of five, each asked on its own.
+    encoder = SurveyFeatureEncoder(PMOD.SPEC).fit(train)
+    cand = regression.Candidate(RandomForestRegressor, grid)
+    model = cand.regressor(grid[2]).fit(regression.encode(train, encoder))
+    held = regression.encode(held, encoder)
+    said = held
+    for n, tree in enumerate(model.trees[:2]):
+        said = tree.setPredictionCol(f"tree_{n}").transform(said)
+    want = said.agg(F.sqrt(F.avg(F.pow((F.col("tree_0") + F.col("tree_1")) / 2 - F.col("log_label"), 2)))).first()[0]
+    assert math.isclose(regression.errors_of_parts(model, held, [cand.regressor(grid[0])])[0], want, rel_tol=1e-9)
